@@ -425,3 +425,149 @@ def bulk_write(spark: SparkSession, d: str) -> DataFrame:
     ws = Workspace(spark)
     bulk_write_op(_raw(spark, d), ws.table("raw_by_hour"), "append")
     return spark.read.parquet(ws.table("raw_by_hour"))
+
+
+# ---- reference SQL -------------------------------------------------------
+# DuckDB SQL over the source tables (registered as views under their names)
+# that states what some jobs return; tests compare the jobs with it.
+
+_V = [f"v{i}" for i in range(1, 29)]
+
+
+def _is_nan_sql(c: str) -> str:
+    # DuckDB's isnan misses NaNs with the sign bit set; their text form still reads 'nan'.
+    return f"(isnan({c}) or lower({c}::varchar) like '%nan%')"
+
+
+_NAN_TO_NULL = ", ".join(f"case when {_is_nan_sql(c)} then null else {c} end as {c}" for c in ["time", *_V])
+_PAYLOAD_SQL = ", ".join(["time", *_V, "amount", "is_fraud"])
+
+SCANNED_RAW_SQL = f"""
+select id, seq, {_NAN_TO_NULL}, amount::double as amount, is_fraud::smallint as is_fraud,
+       user_id, created_at
+from raw_txn
+"""
+
+AMOUNT_LOG1P_SQL = f"""
+select id, amount, case when amount > -1 then ln(1 + amount) end as amount_log1p
+from ({SCANNED_RAW_SQL})
+"""
+
+AMOUNT_CATEGORY_SQL = f"""
+select id, amount,
+       case when amount is null then 'Unknown' when amount < 10 then 'Low'
+            when amount < 100 then 'Medium' else 'High' end as amount_category
+from ({SCANNED_RAW_SQL})
+"""
+
+FILL_MISSING_SQL = f"""
+select id, seq, {", ".join(f"coalesce({c}, 0.0) as {c}" for c in ["time", *_V, "amount"])},
+       is_fraud, user_id, created_at
+from ({SCANNED_RAW_SQL})
+"""
+
+LABEL_FILTER_SQL = f"select * from ({SCANNED_RAW_SQL}) where is_fraud in (0, 1)"
+
+DEDUP_BY_KEY_SQL = f"""
+select * exclude (rn) from (
+  select *, row_number() over (partition by {_PAYLOAD_SQL} order by seq, id) as rn
+  from ({SCANNED_RAW_SQL})
+) where rn = 1
+"""
+
+DESCRIPTIVE_STATS_SQL = f"""
+select count(*) as rows, coalesce(sum(is_fraud), 0)::bigint as fraud_count,
+       case when count(*) > 0 then 100.0 * coalesce(sum(is_fraud), 0) / count(*) else 0.0 end as fraud_pct,
+       avg(amount) as amount_mean, max(amount) as amount_max, min(amount) as amount_min,
+       stddev_samp(amount) as amount_std
+from ({SCANNED_RAW_SQL})
+"""
+
+DUPLICATE_COUNT_SQL = f"""
+select coalesce(sum(n - 1), 0)::bigint as duplicates
+from (select count(*) as n from ({SCANNED_RAW_SQL}) group by {_PAYLOAD_SQL})
+"""
+
+_RAW_COLUMNS = ["id", "seq", "time", *_V, "amount", "is_fraud", "user_id", "created_at"]
+MISSING_CELLS_SQL = "select (" + " + ".join(
+    f"count(*) filter (where {c} is null{' or ' + _is_nan_sql(c) if c in ['time', *_V] else ''})" for c in _RAW_COLUMNS
+) + ")::bigint as missing_cells from raw_txn"
+
+USER_HISTORY_SQL = f"""
+select id, user_id,
+  case when user_id is not null then avg(amount) over (w rows between 5 preceding and 1 preceding) end as rolling_amount_mean,
+  case when user_id is not null then count(amount) over (w rows between 5 preceding and 1 preceding) else 0 end::int as rolling_tx_count,
+  case when user_id is not null then avg(is_fraud) over (w rows between unbounded preceding and 1 preceding) end as historical_fraud_rate
+from ({SCANNED_RAW_SQL})
+window w as (partition by user_id order by created_at, seq)
+"""
+
+GLOBAL_HISTORY_SQL = f"""
+select id,
+  avg(amount) over (w rows between 5 preceding and 1 preceding) as rolling_amount_mean,
+  count(amount) over (w rows between 5 preceding and 1 preceding)::int as rolling_tx_count,
+  avg(is_fraud) over (w rows between unbounded preceding and 1 preceding) as historical_fraud_rate
+from ({SCANNED_RAW_SQL})
+window w as (order by created_at, seq)
+"""
+
+USER_ROLLING_MEAN_SQL = f"select id, user_id, rolling_amount_mean from ({USER_HISTORY_SQL})"
+USER_ROLLING_COUNT_SQL = f"select id, user_id, rolling_tx_count from ({USER_HISTORY_SQL})"
+USER_FRAUD_RATE_SQL = f"select id, user_id, historical_fraud_rate from ({USER_HISTORY_SQL})"
+GLOBAL_ROLLING_SQL = f"select id, rolling_amount_mean, rolling_tx_count from ({GLOBAL_HISTORY_SQL})"
+GLOBAL_FRAUD_RATE_SQL = f"select id, historical_fraud_rate from ({GLOBAL_HISTORY_SQL})"
+
+LATEST_VERSION_SQL = """
+select model_name, max(version) as latest_version, arg_max(model_path, version) as model_path
+from model_catalog group by model_name
+"""
+
+VERSION_CATALOG_SQL = """
+select model_name, version, position, model_path, metadata, deployed from (
+  select *, (row_number() over (partition by model_name order by version))::int as position from model_catalog
+) where metadata is not null
+"""
+
+VERSION_METADATA_SQL = f"""
+select l.model_name, l.latest_version as version, c.metadata, c.metadata is not null as found
+from ({LATEST_VERSION_SQL}) l left join model_catalog c
+  on c.model_name = l.model_name and c.version = l.latest_version
+"""
+
+_LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0]
+INFERENCE_METRICS_SQL = f"""
+select model_name, model_version, count(*) as requests,
+       count(*) filter (where status <> 'ok') as errors,
+       count(latency_s) as latency_count, coalesce(sum(latency_s), 0.0) as latency_sum,
+       [{", ".join(f"count(*) filter (where latency_s <= {b})" for b in _LATENCY_BOUNDS)}, count(latency_s)] as latency_le
+from (select distinct request_id, model_name, model_version, status, latency_s from score_requests)
+group by model_name, model_version
+"""
+
+PROCESSED_ROWS_SQL = f"""
+select seq as id, {", ".join(["time", *_V, "amount"])}, is_fraud, user_id, created_at from (
+  select *, row_number() over (partition by {_PAYLOAD_SQL} order by seq, id) as rn from ({SCANNED_RAW_SQL})
+) where rn = 1 and {" and ".join(f"{c} is not null" for c in ["time", *_V, "amount"])}
+  and is_fraud in (0, 1) and time >= 0 and amount >= 0
+"""
+
+ENGINEER_HISTORY_SQL = f"""
+select id, user_id, created_at, amount, is_fraud,
+  case when user_id is not null then avg(amount) over (w rows between 5 preceding and 1 preceding) end as rolling_amount_mean,
+  case when user_id is not null then count(amount) over (w rows between 5 preceding and 1 preceding) else 0 end::int as rolling_tx_count,
+  case when user_id is not null then avg(is_fraud) over (w rows between unbounded preceding and 1 preceding) end as historical_fraud_rate
+from ({PROCESSED_ROWS_SQL})
+window w as (partition by user_id order by created_at, id)
+"""
+
+QUANTILE_EDGES_SQL = f"""
+with p as ({PROCESSED_ROWS_SQL}),
+long as (
+  select feature, value from (unpivot (select {", ".join(f"{c}::double as {c}" for c in ["amount", "is_fraud", *_V])}
+                                       from p where time < 1296000)
+                              on {", ".join(["amount", "is_fraud", *_V])} into name feature value value)
+  where value is not null and isfinite(value)
+)
+select feature, list_sort(list_distinct(quantile_cont(value, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) as edges
+from long group by feature
+"""
