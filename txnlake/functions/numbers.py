@@ -39,13 +39,13 @@ def parse_number(c: str | Column) -> Column:
     ``NaN``, ``inf``, ``12,50``, ``$4.00`` and ``-`` become NULL, and so does a
     value that overflows to infinity.
     """
-    d = F.nullif(number_text(c), F.lit("")).try_cast("double")
+    d = number_text(c).try_cast("double")
     return F.when(F.abs(d) != F.lit(_INF), d)
 
 
 def parse_decimal_text(c: str | Column, precision: int = 38, scale: int = 10) -> Column:
     """Text to an exact decimal, under the same lenient grammar as :func:`parse_number`."""
-    return F.nullif(number_text(c), F.lit("")).try_cast(f"decimal({precision},{scale})")
+    return number_text(c).try_cast(f"decimal({precision},{scale})")
 
 
 def add_numbers(df: DataFrame, texts: dict[str, Column], decimals: dict[str, tuple[Column, int, int]] | None = None) -> DataFrame:
@@ -61,8 +61,8 @@ def add_numbers(df: DataFrame, texts: dict[str, Column], decimals: dict[str, tup
     )
     parsed = staged.withColumns(
         {
-            **{k: F.nullif(F.col(f"__num_{k}"), F.lit("")).try_cast("double") for k in texts},
-            **{k: F.nullif(F.col(f"__dec_{k}"), F.lit("")).try_cast(f"decimal({p},{s})") for k, (_, p, s) in decimals.items()},
+            **{k: F.col(f"__num_{k}").try_cast("double") for k in texts},
+            **{k: F.col(f"__dec_{k}").try_cast(f"decimal({p},{s})") for k, (_, p, s) in decimals.items()},
         }
     )
     finite = parsed.withColumns({k: F.when(F.abs(F.col(k)) != F.lit(_INF), F.col(k)) for k in texts})
