@@ -235,12 +235,12 @@ def score_drift(spark: SparkSession, d: str) -> DataFrame:
 
 
 def batch_score(spark: SparkSession, d: str) -> DataFrame:
-    return sc.batch_score(_processed(spark, d), _fraud_model(spark, d))
+    return sc.batch_score(_processed_table(spark, d), _fraud_model(spark, d))
 
 
 def score_and_log(spark: SparkSession, d: str) -> DataFrame:
     ws = Workspace(spark)
-    sc.score_and_log(spark, _processed(spark, d), _fraud_model(spark, d), ws.table("inference_log"))
+    sc.score_and_log(spark, _processed_table(spark, d), _fraud_model(spark, d), ws.table("inference_log"))
     return sc.read_inference_log(spark, ws.table("inference_log"))
 
 
