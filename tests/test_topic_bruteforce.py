@@ -108,3 +108,32 @@ def test_topic_backfill_rows(spark, sf001, expected):
     assert set(got) == set(accepted)
     for off, values in accepted.items():
         assert got[off] == pytest.approx(values), off
+
+
+def _same_value(text, value):
+    if value is None:
+        return text is None
+    if isinstance(value, bool):
+        return text == ("true" if value else "false")
+    if isinstance(value, (int, float)):
+        got = float(text)
+        return (math.isnan(got) and math.isnan(value)) or got == float(value)
+    if isinstance(value, str):
+        return text == value
+    return json.loads(text) == value
+
+
+def test_json_stream_scan(spark, sf001):
+    msgs = pd.read_parquet(os.path.join(sf001, "txn_messages.parquet"))
+    want = {int(o): _decode(p) for o, p in zip(msgs.msg_offset, msgs.payload)}
+    rows = jobs.json_stream_scan(spark, sf001).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        obj = want[r.msg_offset]
+        assert r.malformed == (obj is None), r.msg_offset
+        if obj is None:
+            assert r.fields is None
+            continue
+        assert set(r.fields) == set(obj), r.msg_offset
+        for k, v in obj.items():
+            assert _same_value(r.fields[k], v), (r.msg_offset, k)

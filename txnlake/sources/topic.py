@@ -29,8 +29,13 @@ def decode_fields(payload: Column) -> tuple[Column, Column]:
     array, a scalar, ``null``, empty) is malformed with NULL fields.
     """
     parsed = F.from_json(payload, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+    # The parser writes bare NaN and ±Infinity back as quoted text; give them as number text.
+    unquoted = F.transform_values(
+        parsed,
+        lambda _, v: F.when(v.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.regexp_replace(v, '"', "")).otherwise(v),
+    )
     ok = payload.isNotNull() & payload.rlike(_OBJECT_SHAPE) & parsed.isNotNull()
-    return ~ok, F.when(ok, parsed)
+    return ~ok, F.when(ok, unquoted)
 
 
 def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -58,7 +63,7 @@ def publish(messages: DataFrame, target: str, kafka_options: dict[str, str] | No
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """Messages published to a folder, one row per message, as ``value`` text."""
-    return spark.read.text(target).withColumnRenamed("value", "value")
+    return spark.read.text(target)
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
