@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,8 +157,12 @@ def bin_proportions(long: DataFrame, edges: dict[str, list[float]], buckets: int
 
 
 def with_drift_flags(scores: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
-    """Add ``drifted`` per feature and ``any_drift``, the same on every row."""
-    top = scores.agg(F.max("psi").alias("m")).scalar()
+    """Add ``drifted`` per feature and ``any_drift``, the same on every row.
+
+    ``scores`` holds one row per feature, so the maximum is a window over that
+    small table rather than a second evaluation of the scores.
+    """
+    top = F.max("psi").over(Window.partitionBy())
     return scores.withColumns(
         {"drifted": F.col("psi") >= threshold, "any_drift": F.coalesce(top >= threshold, F.lit(False))}
     )

@@ -17,7 +17,8 @@ not scale, so the exact values are found in two passes instead:
    running count over that small table gives the exact values at the wanted
    ranks.  Brackets hold about ``6·n/accuracy`` values and stay distributed.
 
-Small samples use their whole range as the bracket.  A bracket that misses its
+Features with fewer than ``4·accuracy/3`` values use Spark's exact
+``percentile``, whose buffer that bound keeps small.  A bracket that misses its
 rank raises instead of giving a wrong value.
 
 *Approximate* quantiles use ``percentile_approx`` with exact min and max.
@@ -75,28 +76,39 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy:
     if not stats:
         return {}
     pos = {p: i for i, p in enumerate(sketch_probs)}
+    result: dict[str, tuple[int, list[float]]] = {}
+    k = len(inner)
+
+    # Features with few values: their whole buffer is bounded by the threshold, so
+    # Spark's exact percentile is both exact and safe.
+    small = [r for r in stats if r["n"] * margin < 4.0]
+    if small and inner:
+        names = [r["feature"] for r in small]
+        got = long.filter(F.col("feature").isin(names)).groupBy("feature").agg(F.percentile("value", inner).alias("q")).collect()
+        by_name = {g["feature"]: list(g["q"]) for g in got}
+        for r in small:
+            result[r["feature"]] = (int(r["n"]), _assemble(probs, r["lo"], r["hi"], by_name[r["feature"]]))
+    stats = [r for r in stats if not (r["n"] * margin < 4.0 and inner)]
 
     brackets = []  # (feature, qi, lo, hi, p, k_lo, k_hi)
     for r in stats:
         n, s = int(r["n"]), list(r["s"] or [])
-        small = n * margin < 4.0
         for qi, q in enumerate(inner):
             lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
-            lo = r["lo"] if small or lo_p <= 0.0 else s[pos[lo_p]]
-            hi = r["hi"] if small or hi_p >= 1.0 else s[pos[hi_p]]
+            lo = r["lo"] if lo_p <= 0.0 else s[pos[lo_p]]
+            hi = r["hi"] if hi_p >= 1.0 else s[pos[hi_p]]
             p = q * (n - 1)
             brackets.append((r["feature"], qi, float(lo), float(hi), float(p), math.floor(p), math.ceil(p)))
 
-    result: dict[str, tuple[int, list[float]]] = {}
-    if inner:
+    if inner and brackets:
         table = spark.createDataFrame(brackets, "feature string, qi int, lo double, hi double, p double, klo long, khi long")
         lo_map = F.create_map(*[x for b in brackets for x in (F.lit(f"{b[0]}\u0000{b[1]}"), F.lit(b[2]))])
-        k = len(inner)
 
         def key(i: int):
             return F.concat(F.col("feature"), F.lit("\u0000"), F.lit(str(i)))
 
-        below = long.groupBy("feature").agg(
+        large = long.filter(F.col("feature").isin([r["feature"] for r in stats]))
+        below = large.groupBy("feature").agg(
             *[F.count_if(F.col("value") < F.element_at(lo_map, key(i))).alias(f"b{i}") for i in range(k)]
         )
         below_long = below.select(
@@ -104,7 +116,7 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy:
         )
         # The bracket table has one row per feature and quantile: a proven small side.
         inside = (
-            long.join(F.broadcast(table.select("feature", "qi", "lo", "hi")), "feature")
+            large.join(F.broadcast(table.select("feature", "qi", "lo", "hi")), "feature")
             .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
             .groupBy("feature", "qi", "value")
             .agg(F.count(F.lit(1)).alias("c"))
