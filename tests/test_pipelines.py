@@ -160,3 +160,28 @@ def test_stream_features_equal_batch_across_batches_and_restart(spark, sf0001):
 
 def _rounded(df, cols):
     return sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.select(*cols).collect())
+
+
+def test_feature_store_reports_input_statistics(spark, sf0001):
+    ws = Workspace(spark)
+    raw = read_raw(spark, os.path.join(sf0001, "raw_txn.parquet"))
+    processed = proc.processed_rows(raw)
+    run = fs.build_feature_store(spark, processed, ws.table("store"))
+    assert run.stats["rows"] == processed.count()
+    assert run.duplicates == 0
+    nulls = processed.select(*[F.sum(F.col(c).isNull().cast("int")).alias(c) for c in processed.columns]).first()
+    assert run.missing_cells == sum(nulls)
+
+
+def test_full_etl_counts(spark, sf0001):
+    ws = Workspace(spark)
+    raw = read_raw(spark, os.path.join(sf0001, "raw_txn.parquet"))
+    run = fs.full_etl(spark, raw, ws.table("store"))
+    assert run.read == raw.count()
+    assert run.written == fs.read_store(spark, ws.table("store")).count()
+    from txnlake.operators.clean import dedup_by_key
+    from txnlake.operators.validate import label_filter
+    from txnlake.schema import PAYLOAD
+
+    assert run.cleaned == label_filter(dedup_by_key(raw, PAYLOAD, "seq")).count()
+    assert run.written <= run.cleaned <= run.read

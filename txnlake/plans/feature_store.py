@@ -14,7 +14,7 @@ from txnlake.functions.timeparse import utc_day_number
 from txnlake.operators.clean import dedup_by_key, fill_missing
 from txnlake.operators.features import amount_features, calendar_columns, processing_stamp
 from txnlake.operators.history import history_features
-from txnlake.operators.stats import descriptive_columns, missing_cells_column
+from txnlake.operators.stats import descriptive_columns, duplicate_count, missing_cells_column
 from txnlake.operators.validate import flag_repeats, label_filter
 from txnlake.schema import FEATURE_STORE_COLUMNS, HISTORY_WINDOW, NUMERIC_FEATURES, PAYLOAD
 from txnlake.sources.tables import insert_if_absent, read_or_empty
@@ -134,18 +134,13 @@ def build_feature_store(
 
     A row whose hash is already stored is not written again, so a rerun adds
     nothing and a rebuild from empty gives the same rows.  Statistics of the
-    input are observed during the same pass as the write.
+    input are one aggregation and the duplicate count another, both with
+    map-side combine.  (An observation upstream of the history step would
+    also count the range-boundary sampling pass.)
     """
-    dup = flag_repeats(processed.withColumn("_rid", F.monotonically_increasing_id()), PAYLOAD, ["id", "_rid"], "_dup")
-    obs = Observation("feature_input")
-    observed = dup.observe(
-        obs,
-        *descriptive_columns(processed),
-        missing_cells_column(processed.select(*[c for c in processed.columns])).alias("missing_cells"),
-        F.count_if("_dup").alias("duplicates"),
-    )
+    summary = processed.agg(*descriptive_columns(processed), missing_cells_column(processed).alias("missing_cells")).first()
     feats = engineer(
-        observed,
+        processed,
         ["id", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id"],
         ("created_at", "id"),
         "user_id",
@@ -154,9 +149,10 @@ def build_feature_store(
         blocks,
     )
     write_store(spark, store_rows(feats), store_path)
-    v = dict(obs.get)
+    v = summary.asDict()
     stats = {k: v.get(k) for k in ("rows", "fraud_count", "fraud_pct", "amount_mean", "amount_max", "amount_min", "amount_std")}
-    return StoreRun(stats, int(v.get("missing_cells") or 0), int(v.get("duplicates") or 0))
+    duplicates = duplicate_count(processed, PAYLOAD).first()["duplicates"]
+    return StoreRun(stats, int(v.get("missing_cells") or 0), int(duplicates or 0))
 
 
 def incremental_features(
@@ -215,12 +211,9 @@ def full_etl(
     order and the hash of the filled payload, then insert once.  A row whose
     filled hash equals that of a row with a smaller ``seq`` is not written.
     """
-    read_obs = Observation("etl_read")
-    raw_o = raw.observe(read_obs, F.count(F.lit(1)).alias("read"))
-    once = dedup_by_key(raw_o, PAYLOAD, "seq")
+    read = raw.count()
+    once = dedup_by_key(raw, PAYLOAD, "seq")
     filled = label_filter(fill_missing(once, NUMERIC_FEATURES))
-    clean_obs = Observation("etl_clean")
-    filled = filled.observe(clean_obs, F.count(F.lit(1)).alias("cleaned"))
     hashed = filled.withColumn("transaction_hash", transaction_hash(filled, PAYLOAD)).withColumn("id", F.col("seq"))
     feats = engineer(
         hashed,
@@ -231,15 +224,13 @@ def full_etl(
         as_of,
         blocks,
     )
+    clean_obs = Observation("etl_clean")
+    feats = feats.observe(clean_obs, F.count(F.lit(1)).alias("cleaned"))
     first = flag_repeats(feats, ["transaction_hash"], ["seq"], "_dup").filter(~F.col("_dup"))
     write_obs = Observation("etl_write")
     rows = store_rows(first).observe(write_obs, F.count(F.lit(1)).alias("written"))
     write_store(spark, rows, store_path)
-    return EtlRun(
-        int(read_obs.get.get("read", 0) or 0),
-        int(clean_obs.get.get("cleaned", 0) or 0),
-        int(write_obs.get.get("written", 0) or 0),
-    )
+    return EtlRun(int(read), int(clean_obs.get.get("cleaned", 0) or 0), int(write_obs.get.get("written", 0) or 0))
 
 
 def store_check(spark: SparkSession, store_path: str, limit: int = 10) -> DataFrame:
