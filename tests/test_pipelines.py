@@ -185,3 +185,21 @@ def test_full_etl_counts(spark, sf0001):
 
     assert run.cleaned == label_filter(dedup_by_key(raw, PAYLOAD, "seq")).count()
     assert run.written <= run.cleaned <= run.read
+
+
+def test_bulk_write_modes(spark, sf0001):
+    from txnlake.sources.tables import bulk_write
+    from txnlake.workspace import path_exists
+
+    ws = Workspace(spark)
+    raw = read_raw(spark, os.path.join(sf0001, "raw_txn.parquet"))
+    target = ws.table("by_hour")
+    assert bulk_write(raw.limit(0), target) is False
+    assert not path_exists(spark, target)
+    bulk_write(raw, target)
+    bulk_write(raw, target)
+    out = spark.read.parquet(target)
+    assert out.count() == 2 * raw.count()
+    assert out.filter(F.col("hour") != F.hour("created_at")).count() == 0
+    bulk_write(raw, target, mode="overwrite")
+    assert spark.read.parquet(target).count() == raw.count()
