@@ -203,3 +203,20 @@ def test_bulk_write_modes(spark, sf0001):
     assert out.filter(F.col("hour") != F.hour("created_at")).count() == 0
     bulk_write(raw, target, mode="overwrite")
     assert spark.read.parquet(target).count() == raw.count()
+
+
+def test_stream_score_equals_batch_scoring(spark, sf0001):
+    from txnlake.operators.scoring import load_linear_model
+    from txnlake.plans import jobs
+    from txnlake.streaming.score import score_rows
+
+    streamed = jobs.stream_score(spark, sf0001)
+    raw = jobs.topic_backfill(spark, sf0001)
+    model = load_linear_model(
+        spark.read.parquet(os.path.join(sf0001, "model_catalog.parquet")),
+        spark.read.parquet(os.path.join(sf0001, "model_weights.parquet")),
+        "fraud_logit",
+    )
+    cols = ["msg_offset", "transaction_hash", "model_version", "prediction", "score"]
+    assert streamed.count() == raw.count()
+    assert _rounded(streamed, cols) == _rounded(score_rows(raw, model), cols)
