@@ -207,3 +207,16 @@ def test_dedup_and_hash_treat_nulls_and_signed_zero_alike(spark):
     hashes = [r[0] for r in df.orderBy("seq").select(transaction_hash(df)).collect()]
     assert hashes[0] == hashes[1] != hashes[2]
     assert all(len(h) == 32 for h in hashes)
+
+
+def test_version_metadata_never_falls_back(spark):
+    from txnlake.operators.catalog import version_metadata
+
+    cat = spark.createDataFrame(
+        [("m", "v1", "p1", "{}"), ("m", "v2", "p2", None), ("n", "v1", "p3", '{"a": 1}')],
+        "model_name string, version string, model_path string, metadata string",
+    )
+    latest = {r.model_name: (r.version, r.metadata, r.found) for r in version_metadata(cat).collect()}
+    assert latest == {"m": ("v2", None, False), "n": ("v1", '{"a": 1}', True)}
+    missing = version_metadata(cat, "m", "v9").collect()
+    assert [(r.version, r.metadata, r.found) for r in missing] == [("v9", None, False)]

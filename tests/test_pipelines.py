@@ -220,3 +220,13 @@ def test_stream_score_equals_batch_scoring(spark, sf0001):
     cols = ["msg_offset", "transaction_hash", "model_version", "prediction", "score"]
     assert streamed.count() == raw.count()
     assert _rounded(streamed, cols) == _rounded(score_rows(raw, model), cols)
+
+
+def test_store_check_preview(spark, sf0001):
+    from txnlake.plans import jobs
+
+    preview = jobs.store_check(spark, sf0001).collect()
+    store = jobs.build_feature_store(spark, sf0001)
+    ids = sorted(r.id for r in store.select("id").collect())
+    assert [r.id for r in sorted(preview, key=lambda r: r.id)] == ids[:10]
+    assert {r.store_rows for r in preview} == {len(ids)}
