@@ -29,7 +29,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     rows = pin(documents.select(F.col(id_column).cast("bigint").alias("doc_id"), digest.alias("digest"), F.monotonically_increasing_id().alias("row")))
 
     named = rows.select(F.hex("digest").alias("name"))
-    frequent = named.stat.freqItems(["name"], frequent_share).select(F.unhex(F.explode("name_freqItems")).alias("digest"))
+    frequent = named.stat.freqItems(["name"], frequent_share).select(F.explode("name_freqItems").alias("name")).select(F.unhex("name").alias("digest"))
     copies = rows.join(F.broadcast(frequent), "digest")
     sizes = copies.groupBy("digest").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
     is_last = F.col("doc_id").eqNullSafe(F.col("keep_id"))
