@@ -28,6 +28,8 @@ from txnlake.workspace import pin
 BUCKETS = 1 << 18
 BLOCKS = 16
 SKETCH_WORDS = 16
+#: Texts are looked up again by a hash of their id into so many cells, so the list of cells to look for is never longer.
+ID_CELLS = 1 << 20
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -146,8 +148,9 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
     most = (F.col("a_n") + F.col("b_n") - differ) / 2
     left = pin(pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(most, F.col("a_n"), F.col("b_n"), percent)).select("a", "b", "a_n", "b_n"))
     needed = left.select(F.col("a").alias("node")).unionByName(left.select(F.col("b").alias("node"))).distinct()
-    ids = nodes.join(needed, "node", "semi").select(F.col("doc_id").alias("wanted")).distinct()
-    texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted"]), "semi").select("text")
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)).alias("cell")
+    cells = nodes.join(needed, "node", "semi").select(cell).distinct()
+    texts = docs.select("text", cell).join(F.broadcast(cells), "cell", "semi").select("text")
     sets = pin(_sets(texts, width).join(needed, "node", "semi").dropDuplicates(["node"]))
     with_sets = left.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     return with_sets.where(_enough(F.size(F.array_intersect("x", "y")), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
@@ -183,7 +186,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     to_pivot = entries.where("grp <> pivot").select("grp", "pivot").distinct().join(heads.withColumnRenamed("grp", "pivot"), "pivot").select("grp", "head")
     first = slim.join(to_pivot.unionByName(heads), "grp").where("node <> head").select(*_ordered("node", "head")).distinct()
     links = pin(_linked(first, members, docs, width, percent))
-    found = connected_components(links)
+    found = pin(connected_components(links, most_steps=1))
 
     placed = pin(slim.join(found, "node", "left").select("grp", "node", F.coalesce("component", "node").alias("comp")))
     single = placed.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).select("grp", F.when(F.col("low") == F.col("high"), F.col("low")).alias("comp"))
@@ -199,7 +202,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     sides = [placed.select(F.col("grp").alias(x), F.col("node").alias(f"{x}_node"), F.col("comp").alias(f"{x}_comp")) for x in "ab"]
     rest = group_pairs.unionByName(mixed).join(sides[0], "a").join(sides[1], "b").where("a_comp <> b_comp").select(*_ordered("a_node", "b_node")).distinct()
     more = _linked(rest, members, docs, width, percent)
-    component = connected_components(links.unionByName(more))
+    component = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links).unionByName(more))
 
     rooted = rows.select("doc_id", "n", "node").join(component, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("root"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
