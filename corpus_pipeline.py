@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate, mix and pack.
 
 ``run`` applies the stages in order.  Each stage's result is written as a Parquet table
-in the shared checkpoint folder and read back as the next stage's input.
+in the shared checkpoint folder and read back as the next stage's input.  All stages but
+the last return documents with the columns that they came with.
 """
 
 from __future__ import annotations
@@ -10,9 +11,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.exact_dedup import exact_duplicates
+from txnlake.llm.mixing import mix_sources
+from txnlake.llm.near_duplicates import near_duplicate_components
+from txnlake.llm.packing import pack_documents, read_tokenizer
+from txnlake.llm.toxicity import score_toxicity
 from txnlake.workspace import pin
 
-STAGES: list = []
+TOXIC_FROM = 0.3
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, stored so that it can be joined on."""
+    return pin(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The row number as the id and the text, for operators that report by id."""
+    return numbered.select(F.col("_row").alias("doc_id"), "text")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose toxicity score stays under the limit; the scores are learned from all labels."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    toxic = score_toxicity(docs, labels).where(F.col("score") >= TOXIC_FROM).select(F.col("doc_id").alias("_toxic")).distinct()
+    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["_toxic"]), "anti")
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of identical texts: the one with the largest id."""
+    settled = exact_duplicates(docs)
+    kept = settled.where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_digest")).distinct()
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]) & (digest == kept["_digest"]), "semi").dropDuplicates(["doc_id", "text"])
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near copies: five-word shingles, 80 per cent alike."""
+    numbered = _with_row(docs)
+    groups = near_duplicate_components(_by_row(numbered))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return numbered.join(kept, "_row", "semi").drop("_row")
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    numbered = _with_row(docs)
+    taken = mix_sources(numbered.select(F.col("_row").alias("doc_id"), "text", "source")).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    repeated = numbered.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every document's place in the training sequences."""
+    return pack_documents(docs, read_tokenizer())
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("exact dedup", drop_copies),
+    ("near duplicates", drop_near_copies),
+    ("source mixing", mix),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

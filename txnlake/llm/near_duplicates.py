@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from txnlake.llm import text_hash
 from txnlake.llm.components import connected_components
+from txnlake.llm.counting import total_counts
 from txnlake.workspace import pin
 
 BUCKETS = 1 << 18
-BLOCKS = 16
 SKETCH_WORDS = 16
 #: Texts are looked up again by a hash of their id into so many cells, so the list of cells to look for is never longer.
 ID_CELLS = 1 << 20
@@ -36,42 +36,21 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
-def _add_up(parts: list[bytes], kind: str) -> bytes:
-    total = np.zeros(BUCKETS // BLOCKS, np.int64)
-    for part in parts:
-        total += np.frombuffer(part, kind)
-    return total.tobytes()
-
-
 def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     """How many texts hold the shingles of each hash bucket, over all of ``texts``.
 
     The table has a fixed size.  Common shingles stand out from the evenly spread
     rest of their bucket at any size of the input, which is all that an order by
-    rarity needs.  Every task adds up its own texts first.
+    rarity needs.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(column: pa.Array) -> np.ndarray:
         total = np.zeros(BUCKETS, np.int64)
-        seen = 0
-        for batch in batches:
-            seen += batch.num_rows
-            for _, _, data, offsets in text_hash.chunks(batch.column(0)):
-                total += np.bincount(_bucket(text_hash.shingle_sets(data, offsets, width)[0]), minlength=BUCKETS)
-        if seen:
-            parts = [x.tobytes() for x in total.reshape(BLOCKS, -1)]
-            yield pa.RecordBatch.from_pydict({"block": pa.array(range(BLOCKS), pa.int32()), "part": pa.array([int(total.sum()) % 64] * BLOCKS, pa.int32()), "counts": pa.array(parts, pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        return pa.table({"block": table["block"][:1], "part": table["part"][:1], "counts": pa.array([_add_up(table["counts"].to_pylist(), "<i8")], pa.binary())})
-
-    schema = "block int, part int, counts binary"
-    some = texts.mapInArrow(count, schema).groupBy("block", "part").applyInArrow(add, schema)
-    rows = some.groupBy("block").applyInArrow(add, schema).collect()
-    out = np.zeros((BLOCKS, BUCKETS // BLOCKS), np.int64)
-    for r in rows:
-        out[r.block] = np.frombuffer(r.counts, "<i8")
-    return out.reshape(-1)
+        for _, _, data, offsets in text_hash.chunks(column):
+            total += np.bincount(_bucket(text_hash.shingle_sets(data, offsets, width)[0]), minlength=BUCKETS)
+        return total
+
+    return total_counts(texts, count, BUCKETS)
 
 
 def _set_id(values: np.ndarray) -> int:

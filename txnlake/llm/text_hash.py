@@ -91,15 +91,15 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return start, end, np.searchsorted(offsets, start, "right") - 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the index of its text."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, the index of its text, its start and its end."""
     start, end, text = words(data, offsets)
     if not len(start):
-        return np.zeros(0, np.uint64), text
+        return np.zeros(0, np.uint64), text, start, end
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _power(_POWER, _BASE, np.arange(len(data))), out=total[1:])
     spans = (total[end] - total[start]) * _power(_INVERSE, pow(_BASE, -1, 1 << 64), start)
-    return mix(spans + (end - start).astype(np.uint64)), text
+    return mix(spans + (end - start).astype(np.uint64)), text, start, end
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     without words has none.
     """
     n = len(offsets) - 1
-    hashes, text = word_hashes(data, offsets)
+    hashes, text, _, _ = word_hashes(data, offsets)
     bounds = np.searchsorted(text, np.arange(n + 1))
     count = np.diff(bounds)
     joined = np.zeros(len(hashes), np.uint64)
