@@ -93,7 +93,7 @@ def mix_sources(
     )
     ranges = pin(rows.groupBy("source", "range").agg(F.sum("size").alias("words")))
     targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), rank_weights, most_epochs)
-    epochs = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     budgets = targets.withColumn("epochs", epochs).withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
 
     upto = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
