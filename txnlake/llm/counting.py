@@ -44,12 +44,14 @@ def total_counts(column: DataFrame, count: Callable[[pa.Array], np.ndarray], siz
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, most_chars: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """At most ``rows`` labelled texts of up to ``most_chars`` characters, chosen by a hash of the id.
+    """The texts of at most ``rows`` labels, of up to ``most_chars`` characters, chosen by a hash of the id.
 
     Bounds what a classifier is fitted on; scoring always reads whole texts.  Both tables
     hold ``doc_id``; rows without an id, text or label are left out.
     """
     known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).where("labelled is not null and label is not null").dropDuplicates(["labelled"])
+    chosen = known.withColumn("place", F.xxhash64("labelled")).orderBy("place", "labelled").limit(rows)
     texts = documents.select("doc_id", "text").where(F.length("text") <= most_chars)
-    found = texts.join(known, F.col("doc_id") == F.col("labelled")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text", "label").collect()
+    found = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select("place", "text", "label").collect()
+    found.sort(key=lambda r: (r.place, r.text))
     return [r.text for r in found], np.array([r.label for r in found], float)
