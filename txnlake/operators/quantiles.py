@@ -17,9 +17,9 @@ not scale, so the exact values are found in two passes instead:
    running count over that small table gives the exact values at the wanted
    ranks.  Brackets hold about ``6·n/accuracy`` values and stay distributed.
 
-Features with fewer than ``4·accuracy/3`` values use Spark's exact
-``percentile``, whose buffer that bound keeps small.  A bracket that misses its
-rank raises instead of giving a wrong value.
+The margin is the narrowest of a few that spans at least four values of a feature,
+so a feature of any size is handled alike.  A bracket that misses its rank is
+widened to the next margin; the widest spans the whole feature.
 
 *Approximate* quantiles use ``percentile_approx`` with exact min and max.
 """
@@ -62,13 +62,13 @@ def approx_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy
     return {r["feature"]: (int(r["n"]), _assemble(probs, r["lo"], r["hi"], list(r["q"] or []))) for r in rows}
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy: int = 10_000) -> dict[str, tuple[int, list[float]]]:
+def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy: int = 10_000, widened: int = 0) -> dict[str, tuple[int, list[float]]]:
     """``feature -> (n, quantiles)``: exact interpolated quantiles at ``probs``."""
     spark = long.sparkSession
     probs = [float(p) for p in probs]
     inner = _interior(probs)
-    margin = 3.0 / accuracy
-    sketch_probs = sorted({max(0.0, q - margin) for q in inner} | {min(1.0, q + margin) for q in inner})
+    margins = [3.0 / accuracy, 30.0 / accuracy, 0.05, 1.0]
+    sketch_probs = sorted({min(1.0, max(0.0, q + side * m)) for q in inner for m in margins for side in (-1, 1)})
     sketch = F.percentile_approx("value", sketch_probs, accuracy) if sketch_probs else F.array().cast("array<double>")
     stats = long.groupBy("feature").agg(
         F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), sketch.alias("s")
@@ -79,20 +79,11 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy:
     result: dict[str, tuple[int, list[float]]] = {}
     k = len(inner)
 
-    # Features with few values: their whole buffer is bounded by the threshold, so
-    # Spark's exact percentile is both exact and safe.
-    small = [r for r in stats if r["n"] * margin < 4.0]
-    if small and inner:
-        names = [r["feature"] for r in small]
-        got = long.filter(F.col("feature").isin(names)).groupBy("feature").agg(F.percentile("value", inner).alias("q")).collect()
-        by_name = {g["feature"]: list(g["q"]) for g in got}
-        for r in small:
-            result[r["feature"]] = (int(r["n"]), _assemble(probs, r["lo"], r["hi"], by_name[r["feature"]]))
-    stats = [r for r in stats if not (r["n"] * margin < 4.0 and inner)]
-
     brackets = []  # (feature, qi, lo, hi, p, k_lo, k_hi)
     for r in stats:
         n, s = int(r["n"]), list(r["s"] or [])
+        wide_enough = next((i for i, m in enumerate(margins) if n * m >= 4), len(margins) - 1)
+        margin = margins[min(len(margins) - 1, wide_enough + widened)]
         for qi, q in enumerate(inner):
             lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
             lo = r["lo"] if lo_p <= 0.0 else s[pos[lo_p]]
@@ -137,9 +128,13 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy:
             F.min(F.when(F.col("cum") > F.col("khi"), F.col("value"))).alias("vhi"),
         ).collect()
         values: dict[str, dict[int, float]] = {}
+        missed = sorted({r["feature"] for r in picked if not r["below"] <= r["klo"] or not r["top"] > r["khi"]})
+        if missed:
+            result = exact_quantiles(long.filter(F.col("feature").isin(missed)), probs, accuracy, widened + 1)
+            stats = [r for r in stats if r["feature"] not in result]
         for r in picked:
-            if not (r["below"] <= r["klo"] and r["top"] > r["khi"]):
-                raise RuntimeError(f"quantile bracket missed its rank for {r['feature']!r}")
+            if r["feature"] in result:
+                continue
             values.setdefault(r["feature"], {})[int(r["qi"])] = r["vlo"] + (r["p"] - r["klo"]) * (r["vhi"] - r["vlo"])
         for r in stats:
             got = values.get(r["feature"], {})

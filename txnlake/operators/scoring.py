@@ -109,7 +109,7 @@ def select_score(df: DataFrame, probability: str | None = "probability", raw: st
         return F.when(F.size(p) >= 2, p[1]).otherwise(p[0])
     if raw and raw in cols:
         r = vector_to_array(F.col(raw)) if "vector" in dict(df.dtypes)[raw] else F.col(raw)
-        return F.when(F.size(r) >= 2, r[1] - r[0]).otherwise(r[0])
+        return F.when(F.size(r) >= 2, r[1]).otherwise(r[0])
     return F.col(prediction).cast("double")
 
 

@@ -47,7 +47,7 @@ def with_message_numbers(decoded: DataFrame, fields: str = "fields") -> DataFram
     ``_amount_dec`` and ``_user_dec`` decimals for the stored amount and account."""
     f = F.col(fields)
     texts = {f"_num_{k}": field_text(f, k) for k in WIRE_PAYLOAD}
-    decimals = {"_amount_dec": (field_text(f, "Amount"), 38, 10), "_user_dec": (field_text(f, "user_id"), 38, 6)}
+    decimals = {"_amount_dec": (field_text(f, "Amount"), 38, 2), "_user_dec": (field_text(f, "user_id"), 38, 6)}
     return add_numbers(decoded, texts, decimals)
 
 

@@ -72,7 +72,7 @@ def stored_values() -> dict[str, Column]:
     to cents, the label as smallint and the account when it is an integer.
     """
     cols = {WIRE_TO_CANONICAL[k]: F.col(f"_num_{k}") for k in ["Time", *WIRE_V_COLUMNS]}
-    cols["amount"] = F.round(F.col("_amount_dec"), 2).try_cast("decimal(12,2)")
+    cols["amount"] = F.col("_amount_dec").try_cast("decimal(12,2)")
     cols["is_fraud"] = whole_smallint(F.col("_num_Class"))
     cols["user_id"] = whole_long(F.col("_user_dec"))
     return cols

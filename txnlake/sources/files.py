@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +25,33 @@ def require_columns(df: DataFrame, required: Sequence[str] = WIRE_PAYLOAD) -> Da
     return df
 
 
-def read_transaction_files(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
+def file_headers(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
+    """``header line -> files`` of all files under ``path``; one entry per file reaches the driver."""
+    lines = spark.read.text(path if isinstance(path, str) else list(path)).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at")
+    )
+    firsts = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect()
+    out: dict[str, list[str]] = {}
+    for r in firsts:
+        out.setdefault(r["header"].lstrip("\ufeff"), []).append(r["file"])
+    return out
+
+
+def read_transaction_files(spark: SparkSession, path: str | Sequence[str], sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Read headered CSV files with every field as text, plus ``source_file``.
 
-    No schema is inferred (an explicit schema would bind by position, not by
-    name); names are stripped of white space and the header is checked.
-    Numbers are typed later by :func:`type_file_rows`.
+    Files are read by their own headers, so columns may come in any order and extra ones
+    may be absent from some files (NULL there).  Fails before reading if a required column
+    is absent from any file.  Names are stripped of white space.  Set ``multi_line`` if
+    quoted fields hold line breaks; each file is then read by one task.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", True)
-        .option("sep", sep)
-        .csv(path if isinstance(path, str) else list(path))
-    )
-    df = normalize_names(df)
-    require_columns(df)
-    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    return df.withColumn("source_file", name)
+    parts = []
+    for files in file_headers(spark, path).values():
+        df = spark.read.option("header", True).option("inferSchema", False).option("multiLine", multi_line).option("sep", sep).csv(files)
+        parts.append(require_columns(normalize_names(df)).withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)))
+    if not parts:
+        raise MissingColumnsError(f"no file with a header in {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def type_file_rows(df: DataFrame) -> DataFrame:

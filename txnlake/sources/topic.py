@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 
 from txnlake.workspace import is_file
 
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 # One JSON object: the text starts with '{' and ends with '}' (white space aside).
 _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
+_END = "\u241e end of message"
 
 
 def decode_fields(payload: Column) -> tuple[Column, Column]:
@@ -28,7 +29,11 @@ def decode_fields(payload: Column) -> tuple[Column, Column]:
     as NULL.  Anything that is not one JSON object (unparseable, truncated, an
     array, a scalar, ``null``, empty) is malformed with NULL fields.
     """
-    parsed = F.from_json(payload, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+    # The parser stops after the first value.  As one of two elements of an array, the
+    # payload must be exactly one value, so text after an object is an error too.
+    both = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":""}}]')), T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
+    alone = (F.size(both) == 2) & F.map_contains_key(F.try_element_at(both, F.lit(2)), _END)
+    parsed = F.when(alone, F.try_element_at(both, F.lit(1)))
     # The parser writes bare NaN and ±Infinity back as quoted text; give them as number text.
     unquoted = F.transform_values(
         parsed,
