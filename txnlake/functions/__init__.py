@@ -1,32 +1 @@
-"""Column expressions shared by the operators: numbers, text, time and hashing."""
-
-from txnlake.functions.hashing import transaction_hash, with_transaction_hash
-from txnlake.functions.numbers import (
-    add_numbers,
-    finite_or_null,
-    is_number_text,
-    nan_to_null,
-    parse_decimal_text,
-    parse_number,
-    whole_long,
-    whole_smallint,
-)
-from txnlake.functions.text import trim_ws
-from txnlake.functions.timeparse import add_lenient_timestamp, utc_hour, utc_weekday
-
-__all__ = [
-    "add_numbers",
-    "finite_or_null",
-    "is_number_text",
-    "nan_to_null",
-    "parse_decimal_text",
-    "add_lenient_timestamp",
-    "parse_number",
-    "transaction_hash",
-    "trim_ws",
-    "utc_hour",
-    "utc_weekday",
-    "whole_long",
-    "whole_smallint",
-    "with_transaction_hash",
-]
+"""Column expressions for text, numbers, times and hashes."""

@@ -31,7 +31,3 @@ def transaction_hash(df: DataFrame, columns: Sequence[str] = PAYLOAD) -> Column:
     value, so a raw amount of 12.50 and a processed amount of 12.5 agree.
     """
     return F.md5(F.concat_ws(",", *[_value_text(df, c) for c in columns]))
-
-
-def with_transaction_hash(df: DataFrame, columns: Sequence[str] = PAYLOAD, name: str = "transaction_hash") -> DataFrame:
-    return df.withColumn(name, transaction_hash(df, columns))

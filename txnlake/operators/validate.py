@@ -175,13 +175,3 @@ def with_constraint_flags(raw: DataFrame, order: Sequence[str] = ("seq", "id"))
     rules = constraint_rules(flagged)
     names = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
     return flagged.withColumn("broken_rules", F.filter(names, lambda x: x.isNotNull()))
-
-
-def constraint_counts(flagged: DataFrame) -> DataFrame:
-    """One row per rule, zero-violation rules included: (rule, violations)."""
-    rules = constraint_rules(flagged)
-    agg = flagged.agg(*[F.count_if(cond).alias(name) for name, cond in rules])
-    stack = ", ".join(f"'{name}', `{name}`" for name, _ in rules)
-    return agg.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)").select(
-        "rule", F.col("violations").cast("bigint")
-    )

@@ -7,8 +7,6 @@ DataFrame with a text payload, such as a landed copy of the topic in files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,11 +47,6 @@ def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     return messages.withColumns({"malformed": malformed, "fields": fields})
 
 
-def encode_json(df: DataFrame, columns: Sequence[str]) -> Column:
-    """One JSON object of the named columns; NULL becomes JSON null."""
-    return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
-
-
 def publish(messages: DataFrame, target: str, kafka_options: dict[str, str] | None = None) -> None:
     """Publish ``key``/``value`` rows to a Kafka topic, or append them to a folder of JSON lines.
 
