@@ -158,6 +158,31 @@ def test_stream_features_equal_batch_across_batches_and_restart(spark, sf0001):
     assert _rounded(streamed, cols) == _rounded(fs.read_store(spark, ws.table("store")), cols)
 
 
+def test_late_rows_give_the_same_features_for_all_batch_sizes(spark):
+    # Made-up transactions of one account: id, seconds of created_at, amount, label.
+    rows = [(1, 10, 4.0, 0), (2, 5, 100.0, 1), (3, 7, 1.0, 0), (4, 10, 2.0, 0), (5, 20, 8.0, None)]
+    expected = [(1, None, 0, None, False), (2, 4.0, 1, 0.0, True), (3, 52.0, 2, 0.5, True), (4, 35.0, 3, 1 / 3, False), (5, 26.75, 4, 0.25, False)]
+    given = spark.createDataFrame(rows, "id long, second long, amount double, is_fraud short").select(
+        "id", F.col("id").cast("string").alias("transaction_hash"), F.lit(0.0).alias("time"), "amount", "is_fraud", F.timestamp_seconds("second").alias("created_at"), F.lit(7).cast("bigint").alias("user_id")
+    )
+    for sizes in ([5], [1, 1, 1, 1, 1], [2, 3], [1, 4]):
+        ws, first = Workspace(spark), 1
+        for size in sizes:
+            given.where(F.col("id").between(first, first + size - 1)).coalesce(1).write.mode("append").parquet(ws.table("in"))
+            first += size
+            start_stream_features(stream_table(spark, ws.table("in"), given.schema), ws.table("out"), ws.checkpoint("f")).awaitTermination()
+        got = spark.read.parquet(ws.table("out")).select("id", "rolling_amount_mean", "rolling_tx_count", "historical_fraud_rate", "late")
+        assert sorted(map(tuple, got.collect())) == expected, sizes
+
+
+def test_amount_too_large_to_store_is_quarantined(spark):
+    # Made-up messages around the largest amount that the raw table holds.
+    amounts = [9999999999.99, 10000000000.0, 1e12]
+    messages = spark.createDataFrame([(i, json.dumps(_record(Amount=a))) for i, a in enumerate(amounts)], "msg_offset long, payload string")
+    got = ingestion.check_messages(messages).orderBy("msg_offset").select("reason").collect()
+    assert [r.reason for r in got] == [None, "amount_too_large", "amount_too_large"]
+
+
 def _rounded(df, cols):
     return sorted(tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.select(*cols).collect())
 

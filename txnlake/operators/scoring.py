@@ -113,21 +113,34 @@ def select_score(df: DataFrame, probability: str | None = "probability", raw: st
     return F.col(prediction).cast("double")
 
 
+def model_results(outputs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` plus prediction, score and probability of a model's output.
+
+    The output needs a ``prediction``; ``rawPrediction`` and ``probability`` are
+    optional, as vectors or arrays.  Without probabilities that column is NULL.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    kinds = dict(outputs.dtypes)
+    probability = F.lit(None)
+    if "probability" in kinds:
+        probability = vector_to_array("probability") if "vector" in kinds["probability"] else F.col("probability")
+    return outputs.select(
+        *columns,
+        F.col("prediction").cast("smallint").alias("prediction"),
+        select_score(outputs).alias("score"),
+        probability.cast("array<double>").alias("probability"),
+    )
+
+
 def score_with_mllib(df: DataFrame, fitted, name: str, version: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Score with a fitted Spark ML model that reads a ``features`` vector column."""
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep").transform(df)
     model_in = assembled.withColumnRenamed("_features", fitted.getFeaturesCol()) if hasattr(fitted, "getFeaturesCol") else assembled
-    out = fitted.transform(model_in)
-    score = select_score(out)
-    has_p = "probability" in out.columns
-    return out.select(
-        *df.columns,
-        F.col("prediction").cast("smallint").alias("prediction"),
-        score.alias("score"),
-        (vector_to_array("probability") if has_p else F.lit(None).cast("array<double>")).alias("probability"),
+    return model_results(fitted.transform(model_in), df.columns).select(
+        "*",
         F.lit(name).alias("model_name"),
         F.lit(version).alias("model_version"),
         F.current_timestamp().alias("predicted_at"),

@@ -7,7 +7,8 @@ Every message of the topic ends in exactly one class:
 * ``repeat`` – it is accepted but carries values an earlier accepted message
   already carries;
 * ``rejected`` – it breaks a rule; it goes to the quarantine with the first
-  rule it breaks (``invalid_feature`` when only a V field is bad).
+  rule it breaks (``invalid_feature`` when only a V field is bad,
+  ``amount_too_large`` when only the amount does not fit the stored column).
 
 The same classification drives the batch backfill, the streaming ingest
 (:mod:`txnlake.streaming.ingest`) and the run accounting, so all three agree.
@@ -89,6 +90,8 @@ def check_messages(messages: DataFrame) -> DataFrame:
     reason = _message_reason(F.col("_malformed"), F.col("_fields"))
     reason = F.when(reason.isNull() & ~features_are_numbers(), F.lit("invalid_feature")).otherwise(reason)
     checked = base.withColumn("reason", reason).withColumns(stored_values())
+    too_large = F.col("reason").isNull() & F.col("amount").isNull()
+    checked = checked.withColumn("reason", F.when(too_large, F.lit("amount_too_large")).otherwise(F.col("reason")))
     checked = checked.withColumn("payload_key", transaction_hash(checked, PAYLOAD))
     return checked.drop("_malformed", "_fields", *[c for c in checked.columns if c.startswith("_num_")], "_amount_dec", "_user_dec")
 

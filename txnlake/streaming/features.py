@@ -6,11 +6,12 @@ and the running label sum and count, plus the key of the last row seen.  The
 state is O(window) per account and never expires, because the fraud rate
 counts an account's whole history.
 
-Within a micro-batch an account's rows are sorted by (created_at, id) and
-appended to its history in that order.  A row older than the account's last
-row from an earlier batch is processed in arrival order and flagged
-``late``; its features count only the rows seen before it.  With no late rows
-the result equals the batch feature store for any micro-batch sizes.
+Ids increase in order of arrival, so an account's rows are appended to its
+history by id.  A row that is older, by (created_at, id), than the newest row
+seen before it is flagged ``late``; its features count only the rows seen
+before it.  That holds within a micro-batch as it does across them, so the
+result is the same for any micro-batch sizes.  With no late rows it equals the
+batch feature store.
 
 One account's rows in one micro-batch form one group, so a group is bounded
 by the micro-batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
@@ -59,19 +60,19 @@ def _output_schema(src: T.StructType) -> T.StructType:
 def _advance(window: int):
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values(["_micros", "id"], kind="mergesort", ignore_index=True)
+        rows = rows.sort_values("id", kind="mergesort", ignore_index=True)
         if state.exists:
             amounts, lsum, lcnt, last_micros, last_id = state.get
             amounts = list(amounts or [])
         else:
             amounts, lsum, lcnt, last_micros, last_id = [], 0.0, 0, None, None
 
-        if last_micros is None:
-            late = np.zeros(len(rows), dtype=bool)
-        else:
-            m = rows["_micros"].to_numpy()
-            i = rows["id"].to_numpy()
-            late = (m < last_micros) | ((m == last_micros) & (i < last_id))
+        micros, ids = rows["_micros"].to_numpy(), rows["id"].to_numpy()
+        start = np.iinfo(np.int64).min if last_micros is None else last_micros
+        newest = np.maximum.accumulate(np.append(start, micros))
+        late = micros < newest[:-1]
+        if last_micros is not None:
+            late |= (micros == last_micros) & (ids < last_id)
 
         prior = len(amounts)
         series = pd.Series(amounts + rows["amount"].astype("float64").tolist(), dtype="float64")
@@ -97,10 +98,10 @@ def _advance(window: int):
         tail = series.tolist()[-window:]
         new_sum = lsum + float(labels.fillna(0.0).sum())
         new_cnt = int(lcnt + seen.sum())
-        last = rows.iloc[-1]
-        if last_micros is None or (int(last["_micros"]), int(last["id"])) > (last_micros, last_id):
-            last_micros, last_id = int(last["_micros"]), int(last["id"])
-        state.update((tail, new_sum, new_cnt, last_micros, last_id))
+        last = int(newest[-1]), int(ids[micros == newest[-1]].max(initial=np.iinfo(np.int64).min))
+        if last_micros is not None:
+            last = max(last, (last_micros, last_id))
+        state.update((tail, new_sum, new_cnt, *last))
         yield out
 
     return update
