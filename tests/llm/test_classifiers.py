@@ -28,6 +28,18 @@ def test_disguised_words_are_restored(spark):
     assert restore.words("plain words, here!") == {"plain", "words", "here"}
 
 
+def test_words_are_found_anywhere_in_spaced_letters(spark):
+    texts = ["the moron met an idiot and a pathetic loser", "you are a stupid clown and he is a moron", "we said that you are a loser"] * 50
+    column = spark.createDataFrame([(t,) for t in texts], "text string")
+    restore = toxicity.Restorer(toxicity.character_model(column), toxicity.word_model(texts))
+    assert "loser" in restore.words("you are a l o s e r")
+    assert {"loser", "clown"} <= restore.words("a l 0 s e r. and a c l o w n!")
+    sentence = "we said that he is a stupid clown and that you are a pathetic loser " * 5
+    assert {"stupid", "clown", "pathetic", "loser"} <= restore.words(" ".join(sentence.replace(" ", "")))
+    assert {"stupid", "clown", "loser"} <= restore.words(".".join("youareastupidclownandhesaidthatyouarealoser"))
+    assert "loser" in restore.words("lo" + "-" * 60 + "ser")
+
+
 @pytest.mark.parametrize(
     ("job", "label", "least_good", "least_bad"), [(toxicity.toxicity, "toxic", 0.97, 0.5), (quality_classifier.text_quality, "quality", 0.8, 0.9)]
 )
