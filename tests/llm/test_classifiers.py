@@ -40,6 +40,13 @@ def test_words_are_found_anywhere_in_spaced_letters(spark):
     assert "loser" in restore.words("lo" + "-" * 60 + "ser")
 
 
+def test_symbols_at_the_ends_of_words_are_letters_too(spark):
+    texts = ["the idiot is a stupid clown", "so stupid an idiot", "what a clown and an ass"] * 50
+    restore = toxicity.Restorer(toxicity.character_model(spark.createDataFrame([(t,) for t in texts], "text string")), toxicity.word_model(texts))
+    assert {"stupid", "idiot", "clown", "ass"} <= restore.words('what a "$tupid!", !d!o+ (lown. a$$!')
+    assert restore.words("(stupid!) idiot!! (so what!)") == {"stupid", "idiot", "so", "what"}
+
+
 @pytest.mark.parametrize(
     ("job", "label", "least_good", "least_bad"), [(toxicity.toxicity, "toxic", 0.97, 0.5), (quality_classifier.text_quality, "quality", 0.8, 0.9)]
 )
