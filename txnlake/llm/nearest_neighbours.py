@@ -29,6 +29,9 @@ MOST_CENTROIDS = 1024
 RECALL = 0.96
 #: Vectors near one left centroid that are compared at once.
 PART_ROWS = 2000
+#: Queries that meet such a part in one group, on average at most, and those compared in one matrix.
+BLOCK_QUERIES = 10_000
+SLICE_QUERIES = 500
 
 
 def fit_centroids(points: np.ndarray, k: int, steps: int = 12, seed: int = 11) -> np.ndarray:
@@ -93,6 +96,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(1, keepdims=True))
 
 
+def closest_met(queries: pa.Table, stored: pa.Table, centroids: int, most: int) -> pa.Table:
+    """Per query the ``most`` nearest of the stored vectors in the cells that it visits.
+
+    Queries are taken in slices, so the matrix of scores stays small for any number of them.
+    """
+    y, heads, column = _matrix(stored["vector"]), stored["head"].to_numpy(), stored["cell"].to_numpy() % centroids
+    length, groups = (y**2).sum(1), stored["group"].to_numpy()
+    out = []
+    for first in range(0, len(queries), SLICE_QUERIES):
+        part = queries.slice(first, SLICE_QUERIES)
+        x = _matrix(part["vector"])
+        score = (x @ y.T) / np.sqrt((x**2).sum(1)[:, None] * length[None])
+        query, best = [], []
+        for i, cells in enumerate(part["cells"].to_pylist()):
+            met = np.flatnonzero(np.isin(column, cells))
+            best.append(met[np.lexsort((heads[met], -score[i, met]))[:most]])
+            query.append(np.full(len(best[-1]), i))
+        rows, found = np.concatenate(query), np.concatenate(best)
+        out.append(pa.table({"query": part["query"].to_numpy()[rows], "group": groups[found], "head": heads[found], "score": score[rows, found]}))
+    return pa.concat_tables(out)
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_column: str = "vec_id", vector_column: str = "embedding", recall: float = RECALL) -> DataFrame:
     """Per query and rank: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
@@ -159,23 +184,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
     def compare(queries: pa.Table, stored: pa.Table) -> pa.Table:
         if not len(queries) or not len(stored):
             return pa.table({n: pa.array([], t) for n, t in (("query", pa.int64()), ("group", pa.int64()), ("head", pa.int64()), ("score", pa.float64()))})
-        x, y = _matrix(queries["vector"]), _matrix(stored["vector"])
-        score = (x @ y.T) / np.sqrt((x**2).sum(1)[:, None] * (y**2).sum(1)[None])
-        heads_, column = stored["head"].to_numpy(), stored["cell"].to_numpy() % k
-        query, best = [], []
-        for i, cells in enumerate(queries["cells"].to_pylist()):
-            met = np.flatnonzero(np.isin(column, cells))
-            best.append(met[np.lexsort((heads_[met], -score[i, met]))[: neighbours + 1]])
-            query.append(np.full(len(best[-1]), i))
-        rows_, found = np.concatenate(query), np.concatenate(best)
-        return pa.table({"query": queries["query"].to_numpy()[rows_], "group": stored["group"].to_numpy()[found], "head": heads_[found], "score": score[rows_, found]})
+        return closest_met(queries, stored, k, neighbours + 1)
 
     asked = keyed.where(is_query(F.col("id"))).select("group", F.col("id").alias("query_id")).distinct()
-    wanted = distinct.join(asked.select("group").distinct(), "group", "semi").select("group", "vector").repartition("group")
-    visits = wanted.mapInArrow(visit, "query bigint, vector array<double>, shelf bigint, part bigint, cells array<int>")
+    asked_groups = asked.select("group").distinct()
+    blocks = max(1, -(-asked_groups.count() // BLOCK_QUERIES))
+    wanted = distinct.join(asked_groups, "group", "semi").select("group", "vector").repartition("group")
+    visits = wanted.mapInArrow(visit, "query bigint, vector array<double>, shelf bigint, part bigint, cells array<int>").withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks).cast("bigint")))
     share = F.element_at(F.array(*[F.lit(int(p)) for p in parts]), (F.col("shelf") + 1).cast("int"))
     stored = index.withColumn("shelf", F.floor(F.col("cell") / k)).withColumn("part", F.pmod(F.xxhash64("group"), share.cast("bigint")))
-    met = visits.groupBy("shelf", "part").cogroup(stored.groupBy("shelf", "part")).applyInArrow(compare, "query bigint, `group` bigint, head bigint, score double")
+    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))))
+    met = visits.groupBy("shelf", "part", "block").cogroup(stored.groupBy("shelf", "part", "block")).applyInArrow(compare, "query bigint, `group` bigint, head bigint, score double")
     closest = Window.partitionBy("query").orderBy(F.col("score").desc(), "head")
     groups = met.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= neighbours + 1).select("query", "group", "score")
     pairs = groups.join(members, "group").join(asked.withColumnRenamed("group", "query"), "query").where("id <> query_id")
