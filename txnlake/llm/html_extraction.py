@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,6 +35,10 @@ BLOCKS = frozenset(
 ) | BOILERPLATE
 #: Elements that a new one of the same group closes if it was left open.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+#: Elements that may hold a whole article, and those that say so; their names don't exclude them.
+_HOLDERS = frozenset("html body main article section div td".split())
+_ARTICLES = frozenset("main article".split())
+_NEVER_NAMED = _ARTICLES | {"html", "body"}
 _INLINE = frozenset("b i em strong span a u s small font code tt sub sup mark".split())
 
 
@@ -42,6 +47,51 @@ class Block(NamedTuple):
     text: str
     link_share: float
     excluded: bool
+    #: Number and tag of each open element that may hold an article.
+    holders: tuple[tuple[int, str], ...] = ()
+    #: Numbers of open elements whose names are those of boilerplate.
+    named: tuple[int, ...] = ()
+
+
+def _without_named(found: list[Block]) -> list[Block]:
+    """Blocks marked as excluded by the names of their elements too.
+
+    An element that holds most of the page's text is no boilerplate whatever its name,
+    unless an article stands outside all such elements.
+    """
+    free = [b for b in found if not b.excluded]
+    if not any(b.named for b in free):
+        return found
+    held = Counter()
+    for b in free:
+        held.update(dict.fromkeys(b.named, len(b.text)))
+    most = sum(len(b.text) for b in free) / 2
+    apart = any(not b.named and any(tag in _ARTICLES for _, tag in b.holders) for b in free)
+    spared = set() if apart else {n for n, size in held.items() if size > most}
+    return [b._replace(excluded=b.excluded or not spared.issuperset(b.named)) for b in found]
+
+
+def _in_article(found: list[Block], chosen: list[bool]) -> list[bool]:
+    """Which blocks stand in the element that holds most of the chosen text.
+
+    An ``article`` or ``main`` element counts as a whole.  Any other may hold menus too, so
+    it counts from the first chosen block on, and the page's body only up to the last one.
+    """
+    held = Counter()
+    for b, c in zip(found, chosen):
+        if c:
+            held.update(dict.fromkeys(b.holders, len(b.text)))
+    most = sum(len(b.text) for b, c in zip(found, chosen) if c) / 2
+    around = [h for h, size in held.items() if size > most]
+    if not around:
+        return [False] * len(found)
+    article = max(around, key=lambda h: (h[1] in _ARTICLES, h[0]))
+    first, last = chosen.index(True), len(chosen) - 1 - chosen[::-1].index(True)
+    if article[1] in _ARTICLES:
+        first, last = 0, len(found)
+    elif article[1] not in _NEVER_NAMED:
+        last = len(found)
+    return [first <= k <= last and article in b.holders for k, b in enumerate(found)]
 
 
 def _raw_end(page: str, tag: str, start: int) -> int:
@@ -53,16 +103,16 @@ def _raw_end(page: str, tag: str, start: int) -> int:
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, each with the path of elements that it stands in."""
     out: list[Block] = []
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    linked = at = 0
-    path, excluded = "", False
+    linked = at = number = 0
+    path, excluded, holders, named = "", False, (), ()
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(path, text, linked / len(text), excluded))
+            out.append(Block(path, text, linked / len(text), excluded, holders, named))
         parts.clear()
         linked = 0
 
@@ -71,7 +121,7 @@ def blocks(page: str) -> list[Block]:
         text = page[at : found.start() if found else len(page)]
         if text:
             parts.append(text)
-            if any(tag == "a" for tag, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 linked += len(text)
         if not found:
             break
@@ -97,13 +147,16 @@ def blocks(page: str) -> list[Block]:
                         break
                     if stack[k][0] not in _INLINE:
                         break
-            named = " ".join(_NAMED.findall(found[3])).replace('"', " ").replace("'", " ") if found[3] else ""
-            stack.append((tag, tag in BOILERPLATE or bool(named and BOILERPLATE_NAMES.search(named))))
+            names = " ".join(_NAMED.findall(found[3])).replace('"', " ").replace("'", " ") if found[3] and tag not in _NEVER_NAMED else ""
+            number += 1
+            stack.append((tag, bool(names and BOILERPLATE_NAMES.search(names)), number))
         if tag in BLOCKS:
-            path = "/".join(t for t, _ in stack if t not in _INLINE)
-            excluded = any(bad for _, bad in stack)
+            path = "/".join(t for t, *_ in stack if t not in _INLINE)
+            excluded = any(t in BOILERPLATE for t, *_ in stack)
+            holders = tuple((n, t) for t, _, n in stack if t in _HOLDERS)
+            named = tuple(n for _, bad, n in stack if bad)
     close()
-    return out
+    return _without_named(out)
 
 
 def main_text(page: str, smoothing: int = 1, threshold: float = 0.2) -> str:
@@ -112,7 +165,8 @@ def main_text(page: str, smoothing: int = 1, threshold: float = 0.2) -> str:
     A path's ratio is its text per block outside links, and its punctuation likewise; the
     product of both is smoothed over neighbouring blocks.  Blocks count as content when
     their path, or one that it shares a parent with, reaches ``threshold`` times the mean.
-    Headings and short paragraphs are kept with the article that way.
+    Headings and short paragraphs are kept with the article that way.  Blocks of links only
+    are kept where they stand inside the article.
     """
     found = [b for b in blocks(page) if not b.excluded]
     if not found:
@@ -131,7 +185,10 @@ def main_text(page: str, smoothing: int = 1, threshold: float = 0.2) -> str:
     enough = threshold * fused.mean()
     content = {b.path.rpartition("/")[0] for b, s in zip(found, fused) if s >= enough and b.link_share < 0.5}
     inside = tuple(p + "/" for p in content)
-    return " ".join(b.text for b in found if b.link_share < 0.9 and (b.path.rpartition("/")[0] in content or b.path in content or b.path.startswith(inside)))
+    chosen = [b.link_share < 0.9 and (b.path.rpartition("/")[0] in content or b.path in content or b.path.startswith(inside)) for b in found]
+    if any(b.link_share >= 0.9 for b in found):
+        chosen = [c or b.link_share >= 0.9 and held for b, c, held in zip(found, chosen, _in_article(found, chosen))]
+    return " ".join(b.text for b, c in zip(found, chosen) if c)
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
