@@ -14,7 +14,7 @@ from txnlake.llm.exact_dedup import exact_duplicates
 from txnlake.llm.mixing import mix_sources
 from txnlake.llm.near_duplicates import near_duplicate_components
 from txnlake.llm.packing import pack_documents, read_tokenizer
-from txnlake.llm.toxicity import score_toxicity
+from txnlake.llm.toxicity import with_toxicity
 from txnlake.workspace import pin
 
 TOXIC_FROM = 0.3
@@ -33,8 +33,7 @@ def _by_row(numbered: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under the limit; the scores are learned from all labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    toxic = score_toxicity(docs, labels).where(F.col("score") >= TOXIC_FROM).select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["_toxic"]), "anti")
+    return with_toxicity(docs, labels, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

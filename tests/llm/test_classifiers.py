@@ -115,3 +115,15 @@ def test_pipeline_stages(spark, tables):
     mixed = stages["source mixing"](spark, few, tables)
     assert mixed.columns == docs.columns
     assert stages["packing"](spark, mixed, tables).where("piece = 0").count() == mixed.count()
+
+
+def test_toxic_rows_take_no_clean_rows_along(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    clean = "the meeting is on monday and all of the notes are in the shared folder"
+    toxic = "you are an idiot and a moron, such a stupid pathetic loser and idiot " * 3
+    rows = [(None, clean), (None, toxic), (-5, clean), (-5, toxic)]
+    added = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_toxic(spark, docs.unionByName(added, allowMissingColumns=True), tables)
+    assert kept.columns == docs.columns
+    got = kept.where("doc_id is null or doc_id = -5").select("doc_id", "text").collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in got) == [(-5, clean), (0, clean)]
