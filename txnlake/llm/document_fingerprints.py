@@ -15,7 +15,7 @@ Everything here is built from Spark's own functions.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,10 +32,15 @@ RANGES = 4
 MARK = "\u0001"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it: as the element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def plain_words(text: Column) -> Column:
     """Lower-case words with single spaces between them; the text itself if it has no letter or digit."""
     plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain == "", text).otherwise(plain)
+    return _once(plain, lambda found: F.when(found == "", text).otherwise(found))
 
 
 def common_words(documents: DataFrame, count: int = ANCHORS, letters: int = ANCHOR_LETTERS) -> list[str]:
@@ -52,10 +57,13 @@ def signatures(text: Column, anchors: Sequence[str]) -> Column:
     """
     spaced = F.concat(F.lit(" "), plain_words(text), F.lit(" "))
     marked = F.regexp_replace(spaced, f"(?<= )(?:{'|'.join(anchors)}) ", MARK) if anchors else spaced
-    words = F.split(F.trim(marked), " ")
     bare = lambda word: F.ltrim(word, F.lit(MARK))
-    chain = lambda word, i: F.when(((i == 0) | word.startswith(MARK)) & (bare(word) != ""), F.hash(bare(word), bare(F.get(words, i + 1))))
-    return F.array_sort(F.array_distinct(F.array_compact(F.transform(words, chain))))
+
+    def chains(words: Column) -> Column:
+        chain = lambda word, i: F.when(((i == 0) | word.startswith(MARK)) & (bare(word) != ""), F.hash(bare(word), bare(F.get(words, i + 1))))
+        return F.array_compact(F.transform(words, chain))
+
+    return F.array_sort(F.array_distinct(_once(F.split(F.trim(marked), " "), chains)))
 
 
 def fingerprint_text(found: Column) -> Column:
