@@ -18,6 +18,7 @@ from txnlake.operators.stats import descriptive_columns, duplicate_count, missin
 from txnlake.operators.validate import flag_repeats, label_filter
 from txnlake.schema import FEATURE_STORE_COLUMNS, HISTORY_WINDOW, NUMERIC_FEATURES, PAYLOAD
 from txnlake.sources.tables import insert_if_absent, read_or_empty
+from txnlake.workspace import pin
 
 ENGINEERED_COLUMNS = [
     "id",
@@ -49,9 +50,13 @@ def engineer(
     """Calendar, amount and history features for each row, using only earlier rows.
 
     Calendar parts come from ``created_at`` in UTC; history runs per account in
-    ``order_by`` order (see :mod:`txnlake.operators.history`).  ``keep`` lists
-    the input columns to carry; only they and the features are materialised.
+    ``order_by`` order (see :mod:`txnlake.operators.history`), or over the whole
+    table if ``account`` is None.  A table without ``created_at`` has NULL calendar
+    parts.  ``keep`` lists the input columns to carry; only they and the features
+    are materialised.
     """
+    if "created_at" not in df.columns:
+        df = df.withColumn("created_at", F.lit(None).cast("timestamp"))
     needed = list(dict.fromkeys([*keep, *order_by, "amount", "is_fraud", "created_at", *([account] if account else [])]))
     narrow = df.select(*needed)
     hist = history_features(narrow, list(order_by), account, "amount", "is_fraud", window, blocks)
@@ -66,6 +71,11 @@ def engineer_features(processed: DataFrame, window: int = HISTORY_WINDOW, as_of:
     return out.select(*ENGINEERED_COLUMNS)
 
 
+def account_of(rows: DataFrame) -> str | None:
+    """The account column, or None for a table without one: its history runs over all rows."""
+    return "user_id" if "user_id" in rows.columns else None
+
+
 def store_rows(features: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Project engineered rows onto the feature-store columns and types (plus ``extra`` columns)."""
     return features.select(
@@ -132,18 +142,21 @@ def build_feature_store(
 ) -> StoreRun:
     """Features over each account's whole processed history, inserted once into the store.
 
-    A row whose hash is already stored is not written again, so a rerun adds
-    nothing and a rebuild from empty gives the same rows.  Statistics of the
+    Without a ``user_id`` column, history runs over the whole table.  A row whose
+    hash is already stored is not written again, so a rerun adds nothing and a
+    rebuild from empty gives the same rows.  ``processed`` is read several times,
+    so pass a stored table.  Statistics of the
     input are one aggregation and the duplicate count another, both with
     map-side combine.  (An observation upstream of the history step would
     also count the range-boundary sampling pass.)
     """
     summary = processed.agg(*descriptive_columns(processed), missing_cells_column(processed).alias("missing_cells")).first()
+    account = account_of(processed)
     feats = engineer(
         processed,
-        ["id", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id"],
+        ["id", "transaction_hash", "time", "amount", "is_fraud", "created_at"],
         ("created_at", "id"),
-        "user_id",
+        account,
         HISTORY_WINDOW,
         as_of,
         blocks,
@@ -209,24 +222,29 @@ def full_etl(
     Keep one row per payload (smallest ``seq``), set missing numbers to 0, keep
     labels 0 and 1, compute features per account in ``(created_at, seq)``
     order and the hash of the filled payload, then insert once.  A row whose
-    filled hash equals that of a row with a smaller ``seq`` is not written.
+    filled hash equals that of a row with a smaller ``seq`` is not written, but
+    counts in the history of later rows.  A table without ``created_at`` is taken
+    in ``seq`` order, one without ``user_id`` as a single history.
     """
     read = raw.count()
     once = dedup_by_key(raw, PAYLOAD, "seq")
     filled = label_filter(fill_missing(once, NUMERIC_FEATURES))
     hashed = filled.withColumn("transaction_hash", transaction_hash(filled, PAYLOAD)).withColumn("id", F.col("seq"))
+    carried = [c for c in ("id", "seq", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id") if c in hashed.columns]
+    # Repeats are found before the history step, which stores its input, so that history runs once.
+    flagged = flag_repeats(pin(hashed.select(*carried)), ["transaction_hash"], ["seq"], "_dup")
     feats = engineer(
-        hashed,
-        ["id", "seq", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id"],
-        ("created_at", "seq"),
-        "user_id",
+        flagged,
+        [*carried, "_dup"],
+        tuple(c for c in ("created_at", "seq") if c in carried),
+        account_of(raw),
         HISTORY_WINDOW,
         as_of,
         blocks,
     )
     clean_obs = Observation("etl_clean")
     feats = feats.observe(clean_obs, F.count(F.lit(1)).alias("cleaned"))
-    first = flag_repeats(feats, ["transaction_hash"], ["seq"], "_dup").filter(~F.col("_dup"))
+    first = feats.filter(~F.col("_dup"))
     write_obs = Observation("etl_write")
     rows = store_rows(first).observe(write_obs, F.count(F.lit(1)).alias("written"))
     write_store(spark, rows, store_path)

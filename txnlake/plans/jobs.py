@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of source tables.
 
 Each job takes a ``SparkSession`` and the folder holding the source tables
-(``raw_txn``, ``txn_file_rows``, ``txn_messages``, ``score_requests``,
+(``raw_txn``, ``txn_file_rows``, ``txn_files``, ``txn_messages``, ``score_requests``,
 ``model_catalog``, ``catalog_changes``, ``model_weights``, one Parquet table
 each) and returns its result as a DataFrame.  Jobs that write tables write
 them into a fresh :class:`~txnlake.workspace.Workspace` under the session's
@@ -26,11 +26,13 @@ from txnlake.operators.scoring import load_linear_model
 from txnlake.operators.validate import column_report, flag_repeats, message_reason, table_invalid, type_errors, with_message_numbers
 from txnlake.operators.validate import label_filter as label_filter_op
 from txnlake.plans import feature_store as fs
-from txnlake.plans import ingestion, monitoring
+from txnlake.plans import delivery, ingestion, monitoring
 from txnlake.plans import processing as proc
 from txnlake.plans import scoring as sc
 from txnlake.schema import NUMERIC_FEATURES, PAYLOAD, WIRE_PAYLOAD
+from txnlake.sources.files import load_files as load_files_op
 from txnlake.sources.files import type_file_rows
+from txnlake.sources.tables import append
 from txnlake.sources.tables import bulk_write as bulk_write_op
 from txnlake.sources.tables import read_raw, scan_raw
 from txnlake.sources.topic import decode_messages, stream_table
@@ -58,10 +60,6 @@ def _messages(spark: SparkSession, d: str) -> DataFrame:
     return spark.read.parquet(_path(d, "txn_messages"))
 
 
-def _processed(spark: SparkSession, d: str) -> DataFrame:
-    return proc.processed_rows(_raw(spark, d))
-
-
 def _processed_table(spark: SparkSession, d: str) -> DataFrame:
     """Run processing into a fresh processed table and read it, as downstream jobs do."""
     ws = Workspace(spark)
@@ -156,7 +154,7 @@ def global_fraud_rate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, d: str) -> DataFrame:
-    return fs.engineer_features(_processed(spark, d))
+    return fs.engineer_features(_processed_table(spark, d))
 
 
 # ---- statistics -------------------------------------------------------------
@@ -317,6 +315,20 @@ def validation_summary(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def load_files(spark: SparkSession, d: str) -> DataFrame:
+    ws = Workspace(spark)
+    loaded = load_files_op(spark.read.parquet(_path(d, "txn_files")))
+    append(loaded.refused, ws.table("refused_files"))
+    return loaded.rows
+
+
+def files_to_features(spark: SparkSession, d: str) -> DataFrame:
+    ws = Workspace(spark)
+    files = spark.read.parquet(_path(d, "txn_files"))
+    delivery.files_to_features(spark, files, ws.table("refused_files"), ws.table("processed_files"), ws.table("file_features"))
+    return spark.read.parquet(ws.table("file_features"))
+
+
 def file_to_topic(spark: SparkSession, d: str) -> DataFrame:
     ws = Workspace(spark)
     files = _files(spark, d)
@@ -374,13 +386,13 @@ def process_raw(spark: SparkSession, d: str) -> DataFrame:
 
 def build_feature_store(spark: SparkSession, d: str) -> DataFrame:
     ws = Workspace(spark)
-    fs.build_feature_store(spark, _processed(spark, d), ws.table("feature_store"))
+    fs.build_feature_store(spark, _processed_table(spark, d), ws.table("feature_store"))
     return fs.read_store(spark, ws.table("feature_store"))
 
 
 def store_check(spark: SparkSession, d: str) -> DataFrame:
     ws = Workspace(spark)
-    fs.build_feature_store(spark, _processed(spark, d), ws.table("feature_store"))
+    fs.build_feature_store(spark, _processed_table(spark, d), ws.table("feature_store"))
     return fs.store_check(spark, ws.table("feature_store"))
 
 
