@@ -26,7 +26,7 @@ from txnlake.operators.scoring import load_linear_model
 from txnlake.operators.validate import column_report, flag_repeats, message_reason, table_invalid, type_errors, with_message_numbers
 from txnlake.operators.validate import label_filter as label_filter_op
 from txnlake.plans import feature_store as fs
-from txnlake.plans import delivery, ingestion, monitoring
+from txnlake.plans import delivery, ingestion, models, monitoring
 from txnlake.plans import processing as proc
 from txnlake.plans import scoring as sc
 from txnlake.schema import NUMERIC_FEATURES, PAYLOAD, WIRE_PAYLOAD
@@ -242,6 +242,28 @@ def score_and_log(spark: SparkSession, d: str) -> DataFrame:
     return sc.read_inference_log(spark, ws.table("inference_log"))
 
 
+def _model_tables(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(_path(d, "model_catalog")), spark.read.parquet(_path(d, "model_weights"))
+
+
+def train_model(spark: SparkSession, d: str) -> DataFrame:
+    ws = Workspace(spark)
+    processed, catalog = _processed_table(spark, d), _model_tables(spark, d)[0]
+    model = models.train_model(spark, processed, catalog, ws.table("trained_weights"), ws.table("model_catalog_snapshot"))
+    return models.held_out_scores(processed, model)
+
+
+def evaluate_models(spark: SparkSession, d: str) -> DataFrame:
+    return models.evaluate_models(_processed_table(spark, d), *_model_tables(spark, d))
+
+
+def retrain_on_drift(spark: SparkSession, d: str) -> DataFrame:
+    ws = Workspace(spark)
+    tables = [ws.table(n) for n in ("trained_weights", "model_catalog_snapshot", "promoted_catalog_snapshot")]
+    run = models.retrain_on_drift(spark, _processed_table(spark, d), *_model_tables(spark, d), *tables)
+    return spark.createDataFrame([run], "drifted boolean, current_version string, current_auc double, new_auc double, promoted boolean")
+
+
 def latest_version(spark: SparkSession, d: str) -> DataFrame:
     return cat.latest_versions(spark.read.parquet(_path(d, "model_catalog")))
 
