@@ -13,10 +13,11 @@ from txnlake.plans import feature_store as fs
 from txnlake.plans import ingestion
 from txnlake.plans import processing as proc
 from txnlake.sources.files import MissingColumnsError, require_columns
+from txnlake.sources.accounts import next_run, read_accounts, write_accounts
 from txnlake.sources.tables import read_raw
 from txnlake.sources.topic import decode_messages, stream_table
 from txnlake.streaming.features import start_stream_features
-from txnlake.streaming.ingest import start_ingest
+from txnlake.streaming.ingest import ingest_batch, start_ingest
 from txnlake.workspace import Workspace
 
 WIRE = ["Time", *[f"V{i}" for i in range(1, 29)], "Amount", "Class"]
@@ -139,6 +140,28 @@ def test_stream_ingest_resumes_and_equals_backfill(spark, sf0001):
     assert acct.accepted == batch.count()
 
 
+def test_ingest_in_any_order_equals_backfill(spark, sf001):
+    """Later messages arrive first, and every partition counts its own offsets."""
+    messages = spark.read.parquet(os.path.join(sf001, "txn_messages.parquet")).withColumn("msg_offset", F.floor(F.col("msg_offset") / 12))
+    messages = messages.dropDuplicates(ingestion.MESSAGE_KEY)
+    again = messages.where("msg_offset % 5 = 0").withColumn("msg_offset", F.col("msg_offset") + 1000)
+    messages = messages.unionByName(again).persist()
+    cut = messages.approxQuantile("msg_offset", [0.3, 0.7], 0.01)
+    ws = Workspace(spark)
+    for part in (F.col("msg_offset") > cut[1], F.col("msg_offset") <= cut[0], F.col("msg_offset").between(*cut), F.lit(True)):
+        ingest_batch(spark, messages.where(part), ws.table("raw"), ws.table("quarantine"))
+    ingestion.topic_backfill(spark, messages, ws.table("raw_batch"), ws.table("quarantine_batch"))
+    cols = [c for c in ingestion.RAW_FROM_TOPIC if c != "created_at"]
+    tables = [ingestion.read_raw_topic_table(spark, ws.table(n)).select(*cols) for n in ("raw", "raw_batch")]
+    assert sorted(tables[0].collect(), key=repr) == sorted(tables[1].collect(), key=repr)
+    assert spark.read.parquet(ws.table("raw")).count() > tables[0].count()
+    rejected = [sorted(ingestion.read_quarantine(spark, ws.table(n)).collect(), key=repr) for n in ("quarantine", "quarantine_batch")]
+    assert rejected[0] == rejected[1]
+    total = ingestion.run_accounting(messages).filter(F.col("hour").isNull()).first()
+    assert (total.rejected, total.accepted) == (len(rejected[0]), tables[0].count())
+    messages.unpersist()
+
+
 def test_stream_features_equal_batch_across_batches_and_restart(spark, sf0001):
     ws = Workspace(spark)
     raw = read_raw(spark, os.path.join(sf0001, "raw_txn.parquet"))
@@ -255,3 +278,36 @@ def test_store_check_preview(spark, sf0001):
     ids = sorted(r.id for r in store.select("id").collect())
     assert [r.id for r in sorted(preview, key=lambda r: r.id)] == ids[:10]
     assert {r.store_rows for r in preview} == {len(ids)}
+
+
+def test_incremental_features_equal_full_build(spark, sf001):
+    """New rows come in three runs; those of the second are partly older than the first's."""
+    ws = Workspace(spark)
+    proc.process_raw(spark, read_raw(spark, os.path.join(sf001, "raw_txn.parquet")), ws.table("processed"))
+    processed = proc.read_processed(spark, ws.table("processed"))
+    fs.build_feature_store(spark, processed, ws.table("full"))
+    cut = processed.approxQuantile("id", [0.3, 0.7], 0.0)
+    old_accounts = F.pmod("user_id", F.lit(3)) == 0
+    # The features of a stored row count the rows that were there, so held-back accounts arrive whole.
+    runs = [(F.col("id") < cut[0]) & ~old_accounts, F.col("id") < cut[1], F.lit(True)]
+    counts = [fs.incremental_features(spark, processed.where(r), ws.table("store"), ws.table("accounts")) for r in [*runs, F.lit(True)]]
+    assert sum(counts) == processed.count() and counts[-1] == 0 and min(counts[:3]) > 0
+    cols = [c for c in fs.FEATURE_STORE_COLUMNS if c != "processing_ts"]
+    assert _rounded_any(fs.read_store(spark, ws.table("store")), cols) == _rounded_any(fs.read_store(spark, ws.table("full")), cols)
+
+
+def _rounded_any(df, cols):
+    return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.select(*cols).collect()), key=repr)
+
+
+def test_account_history_is_read_from_the_last_whole_run(spark):
+    path = Workspace(spark).table("accounts")
+    schema = "user_id long, amounts array<double>, label_sum long, label_count long, newest timestamp"
+    row = lambda user, run: spark.createDataFrame([(user, [float(run)], 0, run, None)], schema)
+    write_accounts(spark, row(1, 3), path, 3)
+    write_accounts(spark, row(2, 7), path, 7)
+    write_accounts(spark, row(2, 50), path, 50)
+    write_accounts(spark, row(3, 60), path, 60)
+    read = lambda run: {r.user_id: r.label_count for r in read_accounts(spark, path, run).collect()}
+    assert (read(0), read(7), read(50), read(51), read(61)) == ({}, {1: 3}, {1: 3, 2: 7}, {1: 3, 2: 50}, {1: 3, 2: 50, 3: 60})
+    assert next_run(spark, path) == 61

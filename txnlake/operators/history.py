@@ -29,6 +29,10 @@ third of all rows, so both are decomposed into bounded blocks instead:
 
 The result equals the plain window exactly and does not depend on how the
 rows are partitioned.
+
+The summary of earlier blocks may also come from an earlier run: :func:`advance_history`
+takes one stored row per account and returns the new ones, so that old rows need not be
+read again.
 """
 
 from __future__ import annotations
@@ -68,6 +72,52 @@ def history_features(
 
     Pass only the columns the caller needs: the rows are checkpointed once.
     """
+    rows, summary = _blocks(df, order_by, partition_by, amount_col, label_col, window, blocks)
+    return _complete(rows, summary, partition_by, window).select(*df.columns, *HISTORY_COLUMNS)
+
+
+def advance_history(
+    df: DataFrame,
+    order_by: Sequence[str],
+    stored: DataFrame | None = None,
+    partition_by: str = "user_id",
+    window: int = HISTORY_WINDOW,
+    blocks: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The history features of new rows that follow ``stored`` history, and the history to store next.
+
+    Stored history has one row per account: the account, its last ``amounts``, ``label_sum``,
+    ``label_count`` and ``newest``, the largest ``created_at``.  The new history lists the
+    accounts of ``df`` only.  Rows also get ``newest_before``, the largest ``created_at`` of
+    the account's earlier rows.
+    """
+    rows, summary = _blocks(df, order_by, partition_by, "amount", "is_fraud", window, blocks, "created_at")
+    summary = pin(summary)
+    touched = summary.where("_pk is not null").select("_pk").distinct()
+    if stored is not None:
+        tail = F.transform("amounts", lambda a, i: F.struct(i.alias("rn"), a.alias("a")))
+        before = stored.select(F.col(partition_by).alias("_pk"), F.lit(-1).alias("_blk"), F.col("label_sum").alias("_lsum"), F.col("label_count").alias("_lcnt"), tail.alias("_tail"), F.col("newest").alias("_newest"))
+        summary = summary.unionByName(before.join(touched, "_pk", "left_semi"))
+    features = _complete(rows, summary, partition_by, window).select(*df.columns, *HISTORY_COLUMNS, F.greatest("_in_newest", "_pre_newest").alias("newest_before"))
+    amounts = F.transform(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_blk", "_tail"))), lambda x: x["_tail"])), lambda x: x["a"])
+    last = F.slice(amounts, F.greatest(F.size(amounts) - window + 1, F.lit(1)), F.lit(window))
+    history = summary.where("_pk is not null").groupBy(F.col("_pk").alias(partition_by)).agg(
+        last.alias("amounts"), F.sum("_lsum").cast("bigint").alias("label_sum"), F.sum("_lcnt").alias("label_count"), F.max("_newest").alias("newest")
+    )
+    return features, history
+
+
+def _blocks(
+    df: DataFrame,
+    order_by: Sequence[str],
+    partition_by: str | None,
+    amount_col: str,
+    label_col: str,
+    window: int,
+    blocks: int | None,
+    newest_of: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Rows with what their own block says about earlier ones, and the summary of each account's blocks."""
     n = int(window)
     order = list(order_by)
     pk = F.col(partition_by) if partition_by else F.lit(0).cast("long")
@@ -91,6 +141,7 @@ def history_features(
         F.count(amount).over(w.rowsBetween(-n, -1)).alias("_in_cnt"),
         F.sum(label).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_lsum"),
         F.count(label).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_lcnt"),
+        *([F.max(newest_of).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_newest")] if newest_of else []),
     )
 
     tail = F.when(F.col("_rn") > F.col("_bn") - n, F.struct(F.col("_rn").alias("rn"), amount.alias("a")))
@@ -98,7 +149,14 @@ def history_features(
         F.coalesce(F.sum(label), F.lit(0)).alias("_lsum"),
         F.count(label).alias("_lcnt"),
         F.array_sort(F.collect_list(tail)).alias("_tail"),
+        *([F.max(newest_of).alias("_newest")] if newest_of else []),
     )
+    return rows, summary
+
+
+def _complete(rows: DataFrame, summary: DataFrame, partition_by: str | None, window: int) -> DataFrame:
+    """The rows with their history features: what their block says plus what earlier blocks carry over."""
+    n = int(window)
     wb = Window.partitionBy("_pk").orderBy("_blk")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
     prior = summary.select(
@@ -107,6 +165,7 @@ def history_features(
         F.coalesce(F.sum("_lsum").over(before), F.lit(0)).alias("_pre_lsum"),
         F.coalesce(F.sum("_lcnt").over(before), F.lit(0)).alias("_pre_lcnt"),
         F.flatten(F.collect_list("_tail").over(wb.rowsBetween(-n, -1))).alias("_carry"),
+        *([F.max("_newest").over(before).alias("_pre_newest")] if "_newest" in summary.columns else []),
     )
 
     joined = rows.join(prior, ["_pk", "_blk"], "left")
@@ -124,11 +183,10 @@ def history_features(
     lcnt = F.col("_pre_lcnt") + F.col("_in_lcnt")
     has_account = F.lit(True) if partition_by is None else F.col(partition_by).isNotNull()
 
-    out = joined.withColumns(
+    return joined.withColumns(
         {
             "rolling_amount_mean": F.when(has_account & (roll_cnt > 0), roll_sum / roll_cnt),
             "rolling_tx_count": F.when(has_account, roll_cnt).otherwise(F.lit(0)).cast("int"),
             "historical_fraud_rate": F.when(has_account & (lcnt > 0), lsum / lcnt),
         }
     )
-    return out.select(*df.columns, *HISTORY_COLUMNS)

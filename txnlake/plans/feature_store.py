@@ -13,10 +13,11 @@ from txnlake.functions.hashing import transaction_hash
 from txnlake.functions.timeparse import utc_day_number
 from txnlake.operators.clean import dedup_by_key, fill_missing
 from txnlake.operators.features import amount_features, calendar_columns, processing_stamp
-from txnlake.operators.history import history_features
+from txnlake.operators.history import advance_history, history_features
 from txnlake.operators.stats import descriptive_columns, duplicate_count, missing_cells_column
 from txnlake.operators.validate import flag_repeats, label_filter
 from txnlake.schema import FEATURE_STORE_COLUMNS, HISTORY_WINDOW, NUMERIC_FEATURES, PAYLOAD
+from txnlake.sources.accounts import next_run, read_accounts, write_accounts
 from txnlake.sources.tables import insert_if_absent, read_or_empty
 from txnlake.workspace import pin
 
@@ -172,35 +173,35 @@ def incremental_features(
     spark: SparkSession,
     processed: DataFrame,
     store_path: str,
+    accounts_path: str,
     as_of: dt.datetime | None = None,
     blocks: int | None = None,
 ) -> int:
     """Append features for processed rows not yet in the store; returns how many were new.
 
-    History counts every earlier processed row of the account, stored or new,
-    so only the accounts that have new rows are recomputed (a semi-join), and
-    stored rows are never revised.
+    History counts every earlier processed row of the account, stored or new.  It is
+    continued from one stored row per account, so old transactions are not read again, but
+    for their hashes.  Only accounts that are not in the account table yet, or whose new rows
+    are not all later than their stored ones, are computed from all their rows.  Stored
+    features are never revised.
     """
     stored = read_store(spark, store_path).select("transaction_hash")
-    new = processed.join(stored, "transaction_hash", "left_anti")
-    obs = Observation("incremental")
-    new_keys = new.select("transaction_hash").observe(obs, F.count(F.lit(1)).alias("new_rows"))
-    accounts = new.select("user_id").distinct()
-    with_history = processed.join(accounts, "user_id", "left_semi")
-    null_accounts = processed.filter(F.col("user_id").isNull()).join(new.select("transaction_hash"), "transaction_hash", "left_semi")
-    scope = with_history.unionByName(null_accounts)
-    feats = engineer(
-        scope,
-        ["id", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id"],
-        ("created_at", "id"),
-        "user_id",
-        HISTORY_WINDOW,
-        as_of,
-        blocks,
-    )
-    rows = store_rows(feats).join(new_keys, "transaction_hash", "left_semi")
-    write_store(spark, rows, store_path)
-    return int(obs.get.get("new_rows", 0) or 0)
+    needed = ["id", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id"]
+    new = pin(processed.select(*needed).join(stored, "transaction_hash", "left_anti").select(*needed))
+    run = next_run(spark, accounts_path)
+    accounts = read_accounts(spark, accounts_path, run)
+
+    known = accounts.select("user_id", "newest")
+    first = new.where("user_id is not null").groupBy("user_id").agg(F.min("created_at").alias("first"))
+    behind = pin(first.join(known, "user_id", "left").where("newest is null or first is null or first <= newest").select("user_id"))
+    whole = processed.select(*needed).join(behind, "user_id", "left_semi").select(*needed)
+    scope = new.join(behind, "user_id", "left_anti").select(*needed).unionByName(whole)
+    rows, history = advance_history(scope, ["created_at", "id"], accounts.join(behind, "user_id", "left_anti"), blocks=blocks)
+
+    features = amount_features(rows.withColumns(calendar_columns(F.col("created_at")))).withColumn("processing_ts", processing_stamp(as_of))
+    write_store(spark, store_rows(features).join(new.select("transaction_hash"), "transaction_hash", "left_semi"), store_path)
+    write_accounts(spark, history, accounts_path, run)
+    return new.count()
 
 
 @dataclass

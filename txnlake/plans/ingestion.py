@@ -12,10 +12,15 @@ Every message of the topic ends in exactly one class:
 
 The same classification drives the batch backfill, the streaming ingest
 (:mod:`txnlake.streaming.ingest`) and the run accounting, so all three agree.
+
+A message is identified by its partition and offset, since each partition counts its own
+offsets.  Messages may reach the raw table in any order: an earlier message with stored
+values is appended too, and reading the table gives the earliest one of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,12 +39,14 @@ from txnlake.operators.validate import (
 from txnlake.operators.validate import message_reason as _message_reason
 from txnlake.schema import PAYLOAD, V_COLUMNS, WIRE_PAYLOAD, WIRE_TO_CANONICAL, WIRE_V_COLUMNS
 from txnlake.sources.files import require_columns
-from txnlake.sources.tables import insert_if_absent, read_or_empty
+from txnlake.sources.tables import append, insert_if_absent, read_or_empty
 from txnlake.sources.topic import decode_fields, publish, read_published
-from txnlake.workspace import pin
+from txnlake.workspace import path_exists, pin
 
 RAW_FROM_TOPIC = ["msg_offset", "time", *V_COLUMNS, "amount", "is_fraud", "user_id", "created_at"]
 QUARANTINE_COLUMNS = ["msg_offset", "ingested_at", "reason", "payload"]
+# What identifies a message, and the order in which the first message with the same values is found.
+MESSAGE_KEY = ["msg_offset", "topic_partition"]
 
 
 def raw_topic_schema() -> T.StructType:
@@ -51,6 +58,7 @@ def raw_topic_schema() -> T.StructType:
         T.StructField("user_id", T.LongType()),
         T.StructField("created_at", T.TimestampType()),
         T.StructField("payload_key", T.StringType()),
+        T.StructField("topic_partition", T.IntegerType()),
     ]
     return T.StructType(fields)
 
@@ -62,6 +70,7 @@ def quarantine_schema() -> T.StructType:
             T.StructField("ingested_at", T.TimestampType()),
             T.StructField("reason", T.StringType()),
             T.StructField("payload", T.StringType()),
+            T.StructField("topic_partition", T.IntegerType()),
         ]
     )
 
@@ -83,8 +92,10 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """Decode and check each message: ``reason`` (NULL when accepted) and its stored values.
 
     Also adds ``payload_key``, the content hash of the 31 stored values, which
-    identifies repeats.
+    identifies repeats.  Messages without ``topic_partition`` count as partition 0.
     """
+    if "topic_partition" not in messages.columns:
+        messages = messages.withColumn("topic_partition", F.lit(0))
     malformed, fields = decode_fields(F.col("payload"))
     base = with_message_numbers(messages.withColumns({"_malformed": malformed, "_fields": fields}), "_fields")
     reason = _message_reason(F.col("_malformed"), F.col("_fields"))
@@ -96,18 +107,28 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return checked.drop("_malformed", "_fields", *[c for c in checked.columns if c.startswith("_num_")], "_amount_dec", "_user_dec")
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def first_messages(rows: DataFrame) -> DataFrame:
+    """The earliest message of each ``payload_key``."""
+    return flag_repeats(rows, ["payload_key"], MESSAGE_KEY, "_later").filter(~F.col("_later")).drop("_later")
+
+
+def classify_messages(messages: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``msg_class``: accepted, repeat or rejected (see the module docstring).
 
     The checked messages are pinned first (payload text kept only for rejected
     messages, which the quarantine needs), so decoding runs once and the
-    repeat search works on stored values.
+    repeat search works on stored values.  ``keep`` lists the only other columns
+    that the caller needs.
     """
     checked = check_messages(messages)
-    checked = pin(checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))))
+    if keep is None:
+        checked = checked.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    else:
+        checked = checked.select(*MESSAGE_KEY, "reason", "payload_key", *keep)
+    checked = pin(checked)
     ok = checked.filter(F.col("reason").isNull())
-    first = flag_repeats(ok.select("msg_offset", "payload_key"), ["payload_key"], ["msg_offset"], "_later")
-    cls = checked.join(first.select("msg_offset", "_later"), "msg_offset", "left")
+    first = flag_repeats(ok.select(*MESSAGE_KEY, "payload_key"), ["payload_key"], MESSAGE_KEY, "_later")
+    cls = checked.join(first.select(*MESSAGE_KEY, "_later"), MESSAGE_KEY, "left")
     msg_class = F.when(F.col("reason").isNotNull(), F.lit("rejected")).when(F.col("_later"), F.lit("repeat")).otherwise(F.lit("accepted"))
     return cls.withColumn("msg_class", msg_class).drop("_later")
 
@@ -119,11 +140,38 @@ def raw_rows(accepted: DataFrame, created_at: Column | None = None) -> DataFrame
 
 
 def quarantine_rows(checked: DataFrame) -> DataFrame:
-    return checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return checked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "topic_partition")
+
+
+def insert_messages(spark: SparkSession, rows: DataFrame, raw_path: str) -> None:
+    """Append raw rows unless the table holds the same values from the same or an earlier message.
+
+    ``rows`` hold each ``payload_key`` once.  Three narrow columns of the table are read.
+    """
+    new = rows
+    if path_exists(spark, raw_path):
+        stored = spark.read.schema(raw_topic_schema()).parquet(raw_path).select("payload_key", F.struct(*MESSAGE_KEY).alias("_stored")).alias("s")
+        earlier = (F.col("r.payload_key") == F.col("s.payload_key")) & (F.col("s._stored") <= F.struct(*[F.col(f"r.{c}") for c in MESSAGE_KEY]))
+        new = rows.alias("r").join(stored, earlier, "left_anti")
+    append(new, raw_path)
+
+
+def write_messages(spark: SparkSession, checked: DataFrame, first: DataFrame, raw_path: str, quarantine_path: str, created_at: Column | None = None) -> None:
+    """Store the ``first`` accepted messages and quarantine the rejected ones of ``checked``, each once."""
+    insert_messages(spark, raw_rows(first, created_at), raw_path)
+    insert_if_absent(spark, quarantine_rows(checked), quarantine_path, MESSAGE_KEY)
 
 
 def read_raw_topic_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, raw_topic_schema()).select(*RAW_FROM_TOPIC)
+    """The raw table with one row for each set of values: that of the earliest message.
+
+    Rows that an earlier message replaced are few; they are found by their keys and left out.
+    """
+    table = read_or_empty(spark, path, raw_topic_schema())
+    keys = table.select("payload_key", F.struct(*MESSAGE_KEY).alias("_message"))
+    several = keys.groupBy("payload_key").agg(F.min("_message").alias("_first"), F.count("*").alias("_copies")).where("_copies > 1")
+    replaced = keys.join(several, "payload_key").where("_message <> _first").select("_message.*")
+    return table.join(replaced, MESSAGE_KEY, "left_anti").select(*RAW_FROM_TOPIC)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -144,9 +192,7 @@ def topic_backfill(
     messages are quarantined once each.  A second run adds nothing.
     """
     classified = classify_messages(messages)
-    new = raw_rows(classified.filter(F.col("msg_class") == "accepted"), created_at)
-    insert_if_absent(spark, new, raw_path, "payload_key")
-    insert_if_absent(spark, quarantine_rows(classified), quarantine_path, "msg_offset")
+    write_messages(spark, classified, classified.filter(F.col("msg_class") == "accepted"), raw_path, quarantine_path, created_at)
 
 
 def run_accounting(messages: DataFrame) -> DataFrame:
@@ -154,7 +200,7 @@ def run_accounting(messages: DataFrame) -> DataFrame:
 
     The total row has a NULL hour.  One ``rollup`` aggregation gives both.
     """
-    classified = classify_messages(messages).withColumn("hour", F.date_trunc("hour", F.col("ingested_at")))
+    classified = classify_messages(messages, ["ingested_at"]).withColumn("hour", F.date_trunc("hour", F.col("ingested_at")))
     c = F.col("msg_class")
     return classified.rollup("hour").agg(
         F.count(F.lit(1)).alias("received"),

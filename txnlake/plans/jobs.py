@@ -424,12 +424,16 @@ def full_etl(spark: SparkSession, d: str) -> DataFrame:
     return fs.read_store(spark, ws.table("feature_store"))
 
 
-def stream_features(spark: SparkSession, d: str) -> DataFrame:
+def stream_features(spark: SparkSession, d: str, arrivals: int = 3) -> DataFrame:
+    """Processed rows arrive in ``arrivals`` parts in order of ids; the stream stops and resumes in between."""
     ws = Workspace(spark)
-    proc.process_raw(spark, _raw(spark, d), ws.table("processed"))
-    source = stream_table(spark, ws.table("processed"), proc.processed_schema())
-    query = start_stream_features(source, ws.table("stream_feature_store"), ws.checkpoint("features"))
-    query.awaitTermination()
+    processed = _processed_table(spark, d)
+    bounds = processed.approxQuantile("id", [k / arrivals for k in range(1, arrivals)], 0.01)
+    part = sum((F.when(F.col("id") > b, 1).otherwise(0) for b in bounds), F.lit(0))
+    for k in range(arrivals):
+        processed.where(part == k).write.mode("append").parquet(ws.table("arrived"))
+        source = stream_table(spark, ws.table("arrived"), proc.processed_schema())
+        start_stream_features(source, ws.table("stream_feature_store"), ws.checkpoint("features")).awaitTermination()
     out = spark.read.parquet(ws.table("stream_feature_store"))
     return out.select(*fs.FEATURE_STORE_COLUMNS, "late")
 

@@ -1,135 +1,43 @@
 """Feature-store rows computed incrementally from a stream of processed transactions.
 
-Row-count frames are not allowed on streams, so each account's history is
-carried in state with ``applyInPandasWithState``: the last ``window`` amounts
-and the running label sum and count, plus the key of the last row seen.  The
-state is O(window) per account and never expires, because the fraud rate
-counts an account's whole history.
-
-Ids increase in order of arrival, so an account's rows are appended to its
-history by id.  A row that is older, by (created_at, id), than the newest row
-seen before it is flagged ``late``; its features count only the rows seen
-before it.  That holds within a micro-batch as it does across them, so the
-result is the same for any micro-batch sizes.  With no late rows it equals the
-batch feature store.
-
-One account's rows in one micro-batch form one group, so a group is bounded
-by the micro-batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+Every micro-batch continues the stored history of its accounts (see
+:mod:`txnlake.sources.accounts`): one row per account with its last amounts, its label
+counts and the newest time seen.  Within the batch, history runs over bounded blocks of
+rows (:mod:`txnlake.operators.history`), so an account that makes up a third of a batch
+needs no more memory than any other.
+
+Ids increase in order of arrival, so an account's rows are appended to its history by id.
+A row that is older than the newest row seen before it is flagged ``late``; its features
+count only the rows seen before it.  That holds within a micro-batch as it does across
+them, so batches of any size give the same rows if the stream comes in order of ids.  With
+no late rows they equal the batch feature store.
+
+A batch that fails is computed again from the history before it.  Rows that it had already
+stored are not written twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txnlake.operators.features import amount_features, calendar_columns, processing_stamp
+from txnlake.operators.history import advance_history
 from txnlake.plans.feature_store import store_rows, write_store
 from txnlake.schema import HISTORY_WINDOW
+from txnlake.sources.accounts import read_accounts, write_accounts
 
 PASS_COLUMNS = ["id", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id"]
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("amounts", T.ArrayType(T.DoubleType())),
-        T.StructField("label_sum", T.DoubleType()),
-        T.StructField("label_count", T.LongType()),
-        T.StructField("last_micros", T.LongType()),
-        T.StructField("last_id", T.LongType()),
-    ]
-)
-
-
-def _output_schema(src: T.StructType) -> T.StructType:
-    fields = [src[c] for c in PASS_COLUMNS]
-    fields += [
-        T.StructField("rolling_amount_mean", T.DoubleType()),
-        T.StructField("rolling_tx_count", T.IntegerType()),
-        T.StructField("historical_fraud_rate", T.DoubleType()),
-        T.StructField("late", T.BooleanType()),
-    ]
-    return T.StructType(fields)
-
-
-def _advance(window: int):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values("id", kind="mergesort", ignore_index=True)
-        if state.exists:
-            amounts, lsum, lcnt, last_micros, last_id = state.get
-            amounts = list(amounts or [])
-        else:
-            amounts, lsum, lcnt, last_micros, last_id = [], 0.0, 0, None, None
-
-        micros, ids = rows["_micros"].to_numpy(), rows["id"].to_numpy()
-        start = np.iinfo(np.int64).min if last_micros is None else last_micros
-        newest = np.maximum.accumulate(np.append(start, micros))
-        late = micros < newest[:-1]
-        if last_micros is not None:
-            late |= (micros == last_micros) & (ids < last_id)
-
-        prior = len(amounts)
-        series = pd.Series(amounts + rows["amount"].astype("float64").tolist(), dtype="float64")
-        mean = series.rolling(window, min_periods=1).mean().shift(1).to_numpy()[prior:]
-        count = series.rolling(window, min_periods=0).count().shift(1).fillna(0).to_numpy()[prior:]
-        if prior == 0 and len(rows):
-            count[0] = 0
-            mean[0] = np.nan
 
-        labels = rows["is_fraud"].astype("float64")
-        seen = labels.notna().astype("int64")
-        prev_sum = lsum + labels.fillna(0.0).cumsum().shift(1, fill_value=0.0).to_numpy()
-        prev_cnt = lcnt + seen.cumsum().shift(1, fill_value=0).to_numpy()
-        with np.errstate(invalid="ignore", divide="ignore"):
-            rate = np.where(prev_cnt > 0, prev_sum / np.maximum(prev_cnt, 1), np.nan)
-
-        out = rows[PASS_COLUMNS].copy()
-        out["rolling_amount_mean"] = mean
-        out["rolling_tx_count"] = count.astype("int32")
-        out["historical_fraud_rate"] = rate
-        out["late"] = late
-
-        tail = series.tolist()[-window:]
-        new_sum = lsum + float(labels.fillna(0.0).sum())
-        new_cnt = int(lcnt + seen.sum())
-        last = int(newest[-1]), int(ids[micros == newest[-1]].max(initial=np.iinfo(np.int64).min))
-        if last_micros is not None:
-            last = max(last, (last_micros, last_id))
-        state.update((tail, new_sum, new_cnt, *last))
-        yield out
-
-    return update
-
-
-def stream_history(processed: DataFrame, window: int = HISTORY_WINDOW) -> DataFrame:
-    """History features of a stream of processed rows, carried across micro-batches."""
-    base = processed.select(*PASS_COLUMNS).withColumn("_micros", F.unix_micros(F.col("created_at")))
-    schema = _output_schema(processed.schema)
-    keyed = base.filter(F.col("user_id").isNotNull())
-    stateful = keyed.groupBy("user_id").applyInPandasWithState(
-        _advance(window), schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    unkeyed = base.filter(F.col("user_id").isNull()).select(
-        *PASS_COLUMNS,
-        F.lit(None).cast("double").alias("rolling_amount_mean"),
-        F.lit(0).cast("int").alias("rolling_tx_count"),
-        F.lit(None).cast("double").alias("historical_fraud_rate"),
-        F.lit(False).alias("late"),
-    )
-    return stateful.unionByName(unkeyed)
-
-
-def stream_feature_rows(processed: DataFrame, window: int = HISTORY_WINDOW) -> DataFrame:
-    """Feature-store rows plus ``late`` for a stream of processed rows."""
-    hist = stream_history(processed, window)
-    out = amount_features(hist.withColumns(calendar_columns(F.col("created_at"))))
-    return out.withColumn("processing_ts", processing_stamp())
+def add_batch(spark: SparkSession, batch: DataFrame, run: int, store_path: str, accounts_path: str, window: int = HISTORY_WINDOW) -> None:
+    """Append one micro-batch to the feature store and store the history that the next one needs."""
+    rows, history = advance_history(batch.select(*PASS_COLUMNS), ["id"], read_accounts(spark, accounts_path, run), window=window)
+    late = F.coalesce(F.col("user_id").isNotNull() & (F.col("created_at") < F.col("newest_before")), F.lit(False))
+    features = amount_features(rows.withColumns(calendar_columns(F.col("created_at")))).withColumns({"late": late, "processing_ts": processing_stamp()})
+    write_store(spark, store_rows(features, ("late",)), store_path)
+    write_accounts(spark, history, accounts_path, run)
 
 
 def start_stream_features(
@@ -139,14 +47,16 @@ def start_stream_features(
     window: int = HISTORY_WINDOW,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each row once to the feature store (with its ``late`` flag) as it arrives."""
-    rows = stream_feature_rows(processed, window)
+    """Append each row once to the feature store (with its ``late`` flag) as it arrives.
+
+    Account history is kept beside the checkpoint, under its path with ``-accounts`` added.
+    """
     spark = processed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_store(spark, store_rows(batch, ("late",)), store_path)
+        add_batch(spark, batch, batch_id, store_path, f"{checkpoint}-accounts", window)
 
-    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = processed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -1,16 +1,17 @@
 """Topic → raw table as a Structured Streaming query.
 
 Each micro-batch is checked with the same rules as the batch backfill
-(:func:`txnlake.plans.ingestion.check_messages`).  Within the batch the
-smallest offset of each payload wins; across batches an insert-if-absent on
-the payload key drops repeats of stored rows.  Rejected messages go to the
-quarantine, inserted once per offset.  Both writes are idempotent, so a batch
-that fails and replays after a restart neither loses nor repeats rows; offsets
+(:func:`txnlake.plans.ingestion.check_messages`).  Within the batch the earliest
+message of each payload wins.  Across batches a repeat of stored values is dropped,
+unless it comes from an earlier message than the stored row: then it is appended and
+replaces that row for readers.  So batches in any order lead to the same table.
+Rejected messages go to the quarantine, once each.  Both writes are idempotent, so a
+batch that fails and replays after a restart neither loses nor repeats rows; offsets
 are committed to the checkpoint only after ``foreachBatch`` returns.
 
-The insert-if-absent reads the stored payload keys, one narrow column; a
-deployment with a very large raw table should bucket it by key so that each
-batch reads only the buckets its keys fall in.
+Each batch reads the stored payload keys and message identities, three narrow columns;
+a deployment with a very large raw table should bucket it by key so that each batch
+reads only the buckets its keys fall in.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnlake.operators.validate import flag_repeats
-from txnlake.plans.ingestion import check_messages, quarantine_rows, raw_rows
-from txnlake.sources.tables import insert_if_absent
+from txnlake.plans.ingestion import check_messages, first_messages, write_messages
 
 
 def ingest_batch(
@@ -34,10 +33,8 @@ def ingest_batch(
     """Write one micro-batch of messages: accepted rows once, rejected rows to the quarantine."""
     checked = check_messages(batch).persist()
     try:
-        ok = checked.filter(F.col("reason").isNull())
-        first = flag_repeats(ok, ["payload_key"], ["msg_offset"], "_later").filter(~F.col("_later"))
-        insert_if_absent(spark, raw_rows(first, created_at), raw_path, "payload_key")
-        insert_if_absent(spark, quarantine_rows(checked), quarantine_path, "msg_offset")
+        first = first_messages(checked.filter(F.col("reason").isNull()))
+        write_messages(spark, checked, first, raw_path, quarantine_path, created_at)
     finally:
         checked.unpersist()
 

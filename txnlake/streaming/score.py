@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlake.functions.hashing import transaction_hash
 from txnlake.operators.scoring import LinearModel, score_linear
+from txnlake.plans.ingestion import first_messages
 from txnlake.schema import PAYLOAD
 from txnlake.sources.tables import insert_if_absent
 
@@ -39,12 +40,13 @@ def start_stream_score(
 ) -> StreamingQuery:
     """Append one log row per arriving row; ``predicted_at`` is the micro-batch's time.
 
-    The insert is keyed on ``msg_offset``, so a replayed batch adds nothing.
+    The insert is keyed on the payload's hash, so neither a replayed batch nor an
+    earlier message with stored values adds a row.
     """
     spark = raw_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_if_absent(spark, score_rows(batch, model), log_path, "msg_offset")
+        insert_if_absent(spark, score_rows(first_messages(batch), model), log_path, "transaction_hash")
 
     writer = raw_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
