@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.ranks import totals_before
 from txnlake.operators.scoring import LinearModel
-from txnlake.workspace import pin
 
 
 def model_margins(rows: DataFrame, models: Sequence[LinearModel], label: str = "is_fraud") -> DataFrame:
@@ -21,21 +21,15 @@ def ranking_counts(margins: DataFrame) -> DataFrame:
     """Per ``model``: rows, frauds, rows predicted 1 by label, and ``auc``.
 
     ``auc`` is the share of pairs of a fraud and another row in which the fraud has the larger
-    margin, ties counting one half; NULL without such pairs.  A rank over a whole table would
-    put it into one task.  So equal margins are first added up, and their sums cut into ranges
-    of margins.  Each range counts the other rows below a margin on its own, and the totals of
-    earlier ranges, one row each, are added afterwards.
+    margin, ties counting one half; NULL without such pairs.  Equal margins are added up first,
+    then the other rows below each margin are counted in ranges of margins, so no task holds
+    all rows.
     """
     fraud = F.col("label") == 1
     ties = margins.groupBy("model", "margin").agg(F.count_if(fraud).alias("frauds"), F.count_if(~fraud).alias("others"))
-    blocks = pin(ties.repartitionByRange("model", "margin").withColumn("block", F.spark_partition_id()))
-    before = (Window.unboundedPreceding, -1)
-    totals = blocks.groupBy("model", "block").agg(F.sum("others").alias("total"))
-    earlier = totals.select("model", "block", F.coalesce(F.sum("total").over(Window.partitionBy("model").orderBy("block").rowsBetween(*before)), F.lit(0)).alias("earlier"))
-    own = F.coalesce(F.sum("others").over(Window.partitionBy("model", "block").orderBy("margin").rowsBetween(*before)), F.lit(0))
-    ranked = blocks.withColumn("below", own).join(earlier, ["model", "block"])
+    ranked = totals_before(ties, "model", ["margin"], "others", "below")
     # Twice the pairs won, so that ties stay whole numbers; a product of two counts may not fit 64 bits.
-    won = F.col("frauds").cast("decimal(19,0)") * (2 * (F.col("below") + F.col("earlier")) + F.col("others")).cast("decimal(19,0)")
+    won = F.col("frauds").cast("decimal(19,0)") * (2 * F.col("below") + F.col("others")).cast("decimal(19,0)")
     alarm = F.col("margin") > 0
     counts = ranked.groupBy("model").agg(
         F.sum(F.col("frauds") + F.col("others")).alias("scored"),

@@ -12,10 +12,11 @@ not scale, so the exact values are found in two passes instead:
 1. one aggregation gives ``n``, min, max and an approximate quantile sketch at
    ``q ± margin`` for every interior ``q``; the two sketch values bracket the
    wanted order statistics (the sketch's rank error is at most ``n/accuracy``);
-2. a second pass counts, per bracket, the values below it (one aggregate per
-   bracket) and the distinct values inside it with their multiplicities.  A
-   running count over that small table gives the exact values at the wanted
-   ranks.  Brackets hold about ``6·n/accuracy`` values and stay distributed.
+2. a second pass counts the distinct values inside the brackets with their
+   multiplicities, and the values of each gap between brackets as one number.  A
+   running count over that small table, cut into ranges of values, gives the exact
+   values at the wanted ranks.  Brackets hold about ``6·n/accuracy`` values and stay
+   distributed.
 
 The margin is the narrowest of a few that spans at least four values of a feature,
 so a feature of any size is handled alike.  A bracket that misses its rank is
@@ -29,9 +30,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.operators.ranks import totals_before
+
 DECILES = [i / 10 for i in range(11)]
 
 
@@ -62,86 +65,62 @@ def approx_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy
     return {r["feature"]: (int(r["n"]), _assemble(probs, r["lo"], r["hi"], list(r["q"] or []))) for r in rows}
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy: int = 10_000, widened: int = 0) -> dict[str, tuple[int, list[float]]]:
+def _disjoint(brackets: list[tuple[float, float]]) -> list[tuple[float, float]]:
+    """Closed intervals in ascending order, overlapping ones joined."""
+    out: list[tuple[float, float]] = []
+    for lo, hi in sorted(brackets):
+        if out and lo <= out[-1][1]:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def _values_at(long: DataFrame, brackets: dict[str, list[tuple[float, float]]], ranks: dict[str, list[int]]) -> dict[str, dict[int, float]]:
+    """``feature -> rank -> value`` for the ranks, counted from 0, whose values lie in the feature's brackets."""
+    spans = {f: _disjoint(b) for f, b in brackets.items()}
+    lookup = lambda by_feature, kind: F.element_at(F.create_map(*[x for f, v in by_feature.items() for x in (F.lit(f), F.array(*map(F.lit, v)).cast(kind))]), F.col("feature"))
+    lows, highs = (lookup({f: [s[k] for s in v] for f, v in spans.items()}, "array<double>") for k in (0, 1))
+    # How many brackets start at or below the value; above the end of the last of them it lies in a gap.
+    placed = long.where(F.col("feature").isin(list(spans))).select("feature", "value", F.size(F.filter(lows, lambda lo: lo <= F.col("value"))).alias("place"))
+    gap = F.coalesce(F.col("value") > F.get(highs, F.col("place") - 1), F.lit(True))
+    counts = placed.select("feature", "place", gap.alias("gap"), F.when(~gap, F.col("value")).alias("value")).groupBy("feature", "place", "gap", "value").agg(F.count("*").alias("copies"))
+    ranked = totals_before(counts, "feature", ["place", "gap", "value"], "copies")
+    here = F.filter(lookup(ranks, "array<bigint>"), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("copies")))
+    found: dict[str, dict[int, float]] = {f: {} for f in spans}
+    for r in ranked.where("not gap").select("feature", "value", here.alias("ranks")).where(F.size("ranks") > 0).collect():
+        found[r.feature].update(dict.fromkeys(r.ranks, r.value))
+    return found
+
+
+def exact_quantiles(long: DataFrame, probs: Sequence[float] = DECILES, accuracy: int = 10_000) -> dict[str, tuple[int, list[float]]]:
     """``feature -> (n, quantiles)``: exact interpolated quantiles at ``probs``."""
-    spark = long.sparkSession
     probs = [float(p) for p in probs]
     inner = _interior(probs)
     margins = [3.0 / accuracy, 30.0 / accuracy, 0.05, 1.0]
     sketch_probs = sorted({min(1.0, max(0.0, q + side * m)) for q in inner for m in margins for side in (-1, 1)})
     sketch = F.percentile_approx("value", sketch_probs, accuracy) if sketch_probs else F.array().cast("array<double>")
-    stats = long.groupBy("feature").agg(
-        F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), sketch.alias("s")
-    ).collect()
-    if not stats:
-        return {}
-    pos = {p: i for i, p in enumerate(sketch_probs)}
-    result: dict[str, tuple[int, list[float]]] = {}
-    k = len(inner)
-
-    brackets = []  # (feature, qi, lo, hi, p, k_lo, k_hi)
-    for r in stats:
-        n, s = int(r["n"]), list(r["s"] or [])
-        wide_enough = next((i for i, m in enumerate(margins) if n * m >= 4), len(margins) - 1)
-        margin = margins[min(len(margins) - 1, wide_enough + widened)]
-        for qi, q in enumerate(inner):
-            lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
-            lo = r["lo"] if lo_p <= 0.0 else s[pos[lo_p]]
-            hi = r["hi"] if hi_p >= 1.0 else s[pos[hi_p]]
-            p = q * (n - 1)
-            brackets.append((r["feature"], qi, float(lo), float(hi), float(p), math.floor(p), math.ceil(p)))
-
-    if inner and brackets:
-        table = spark.createDataFrame(brackets, "feature string, qi int, lo double, hi double, p double, klo long, khi long")
-        lo_map = F.create_map(*[x for b in brackets for x in (F.lit(f"{b[0]}\u0000{b[1]}"), F.lit(b[2]))])
-
-        def key(i: int):
-            return F.concat(F.col("feature"), F.lit("\u0000"), F.lit(str(i)))
-
-        large = long.filter(F.col("feature").isin([r["feature"] for r in stats]))
-        below = large.groupBy("feature").agg(
-            *[F.count_if(F.col("value") < F.element_at(lo_map, key(i))).alias(f"b{i}") for i in range(k)]
-        )
-        below_long = below.select(
-            "feature", F.posexplode(F.array(*[F.col(f"b{i}") for i in range(k)])).alias("qi", "below")
-        )
-        # The bracket table has one row per feature and quantile: a proven small side.
-        inside = (
-            large.join(F.broadcast(table.select("feature", "qi", "lo", "hi")), "feature")
-            .filter((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-            .groupBy("feature", "qi", "value")
-            .agg(F.count(F.lit(1)).alias("c"))
-        )
-        w = Window.partitionBy("feature", "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = (
-            inside.join(below_long, ["feature", "qi"])
-            .join(F.broadcast(table.select("feature", "qi", "p", "klo", "khi")), ["feature", "qi"])
-            .withColumn("cum", F.col("below") + F.sum("c").over(w))
-        )
-        picked = ranked.groupBy("feature", "qi").agg(
-            F.first("p").alias("p"),
-            F.first("klo").alias("klo"),
-            F.first("khi").alias("khi"),
-            F.first("below").alias("below"),
-            F.max("cum").alias("top"),
-            F.min(F.when(F.col("cum") > F.col("klo"), F.col("value"))).alias("vlo"),
-            F.min(F.when(F.col("cum") > F.col("khi"), F.col("value"))).alias("vhi"),
-        ).collect()
-        values: dict[str, dict[int, float]] = {}
-        missed = sorted({r["feature"] for r in picked if not r["below"] <= r["klo"] or not r["top"] > r["khi"]})
-        if missed:
-            result = exact_quantiles(long.filter(F.col("feature").isin(missed)), probs, accuracy, widened + 1)
-            stats = [r for r in stats if r["feature"] not in result]
-        for r in picked:
-            if r["feature"] in result:
-                continue
-            values.setdefault(r["feature"], {})[int(r["qi"])] = r["vlo"] + (r["p"] - r["klo"]) * (r["vhi"] - r["vlo"])
-        for r in stats:
-            got = values.get(r["feature"], {})
-            result[r["feature"]] = (int(r["n"]), _assemble(probs, r["lo"], r["hi"], [got[i] for i in range(k)]))
-    else:
-        for r in stats:
-            result[r["feature"]] = (int(r["n"]), _assemble(probs, r["lo"], r["hi"], []))
+    stats = {
+        r.feature: r
+        for r in long.groupBy("feature").agg(F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"), sketch.alias("s")).collect()
+    }
+    ranks = {f: sorted({edge(q * (r.n - 1)) for q in inner for edge in (math.floor, math.ceil)}) for f, r in stats.items()}
+    widths = {f: next((i for i, m in enumerate(margins) if r.n * m >= 4), len(margins) - 1) for f, r in stats.items()}
+    found: dict[str, dict[int, float]] = {}
+    while missing := [f for f in stats if len(found.get(f, {})) < len(ranks[f])]:
+        brackets = {}
+        for f in missing:
+            r, margin = stats[f], margins[min(widths[f], len(margins) - 1)]
+            at = dict(zip(sketch_probs, r.s or [])) | {0.0: r.lo, 1.0: r.hi}
+            brackets[f] = [(at[max(0.0, q - margin)], at[min(1.0, q + margin)]) for q in inner]
+            widths[f] += 1
+        found |= _values_at(long, brackets, {f: ranks[f] for f in missing})
+
+    result = {}
+    for f, r in stats.items():
+        at = [(q * (r.n - 1), found[f]) for q in inner] if inner else []
+        between = [v[math.floor(p)] + (p - math.floor(p)) * (v[math.ceil(p)] - v[math.floor(p)]) for p, v in at]
+        result[f] = (int(r.n), _assemble(probs, r.lo, r.hi, between))
     return result
 
 
