@@ -56,17 +56,13 @@ def add_numbers(df: DataFrame, texts: dict[str, Column], decimals: dict[str, tup
     scale) parsed into exact decimals.
     """
     decimals = decimals or {}
-    staged = df.withColumns(
-        {**{f"__num_{k}": number_text(v) for k, v in texts.items()}, **{f"__dec_{k}": number_text(v[0]) for k, v in decimals.items()}}
-    )
-    parsed = staged.withColumns(
-        {
-            **{k: F.col(f"__num_{k}").try_cast("double") for k in texts},
-            **{k: F.col(f"__dec_{k}").try_cast(f"decimal({p},{s})") for k, (_, p, s) in decimals.items()},
-        }
-    )
-    finite = parsed.withColumns({k: F.when(F.abs(F.col(k)) != F.lit(_INF), F.col(k)) for k in texts})
-    return finite.drop(*[f"__num_{k}" for k in texts], *[f"__dec_{k}" for k in decimals])
+    # One array of all texts keeps the generated code short: Java doesn't compile very long methods.
+    parsed = F.transform(F.array(*texts.values()), lambda t: number_text(t).try_cast("double"))
+    finite = F.transform(parsed, lambda x: F.when(F.abs(x) != F.lit(_INF), x))
+    staged = df.withColumns({"__numbers": finite, **{f"__dec_{k}": number_text(v[0]) for k, v in decimals.items()}})
+    columns = {k: F.get("__numbers", F.lit(i)) for i, k in enumerate(texts)}
+    columns |= {k: F.col(f"__dec_{k}").try_cast(f"decimal({p},{s})") for k, (_, p, s) in decimals.items()}
+    return staged.withColumns(columns).drop("__numbers", *[f"__dec_{k}" for k in decimals])
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -40,7 +40,7 @@ from txnlake.operators.validate import message_reason as _message_reason
 from txnlake.schema import PAYLOAD, V_COLUMNS, WIRE_PAYLOAD, WIRE_TO_CANONICAL, WIRE_V_COLUMNS
 from txnlake.sources.files import require_columns
 from txnlake.sources.tables import append, insert_if_absent, read_or_empty
-from txnlake.sources.topic import decode_fields, publish, read_published
+from txnlake.sources.topic import decode_messages, publish, read_published
 from txnlake.workspace import path_exists, pin
 
 RAW_FROM_TOPIC = ["msg_offset", "time", *V_COLUMNS, "amount", "is_fraud", "user_id", "created_at"]
@@ -96,8 +96,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     """
     if "topic_partition" not in messages.columns:
         messages = messages.withColumn("topic_partition", F.lit(0))
-    malformed, fields = decode_fields(F.col("payload"))
-    base = with_message_numbers(messages.withColumns({"_malformed": malformed, "_fields": fields}), "_fields")
+    base = with_message_numbers(decode_messages(messages, "payload", "_malformed", "_fields"), "_fields")
     reason = _message_reason(F.col("_malformed"), F.col("_fields"))
     reason = F.when(reason.isNull() & ~features_are_numbers(), F.lit("invalid_feature")).otherwise(reason)
     checked = base.withColumn("reason", reason).withColumns(stored_values())

@@ -49,6 +49,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema)
 
 
+def write_rows(df: DataFrame, target_path: str, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
+    """Write rows, with few files of similar size for each partition value.
+
+    Without care every task writes a file into every partition that it has rows of.  The
+    rebalance hint brings the rows of a value together, splits large values by size and
+    joins small ones (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
+    """
+    if partition_by:
+        columns = ", ".join(f"`{c}`" for c in partition_by)
+        df = df.sparkSession.sql(f"select /*+ rebalance({columns}) */ * from {{rows}}", rows=df)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(target_path)
+
+
 def insert_if_absent(
     spark: SparkSession,
     incoming: DataFrame,
@@ -67,18 +80,12 @@ def insert_if_absent(
     if path_exists(spark, target_path):
         stored = spark.read.parquet(target_path).select(*keys)
         new = incoming.join(stored, keys, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target_path)
+    write_rows(new, target_path, "append", partition_by)
 
 
 def append(df: DataFrame, target_path: str, partition_by: Sequence[str] = ()) -> None:
     """Plain append, no de-duplication."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target_path)
+    write_rows(df, target_path, "append", partition_by)
 
 
 def with_created_hour(df: DataFrame, ts: str = "created_at", name: str = "hour") -> DataFrame:
@@ -95,8 +102,5 @@ def bulk_write(df: DataFrame, target_path: str, mode: str = "append", partition_
     if df.isEmpty():
         return False
     out = with_created_hour(df) if partition_by_hour and "created_at" in df.columns else df
-    writer = out.write.mode(mode)
-    if partition_by_hour and "hour" in out.columns:
-        writer = writer.partitionBy("hour")
-    writer.parquet(target_path)
+    write_rows(out, target_path, mode, ["hour"] if partition_by_hour and "hour" in out.columns else ())
     return True

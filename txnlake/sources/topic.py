@@ -7,7 +7,7 @@ DataFrame with a text payload, such as a landed copy of the topic in files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,32 +19,30 @@ _OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
 _END = "\u241e end of message"
 
 
-def decode_fields(payload: Column) -> tuple[Column, Column]:
-    """(malformed, fields) of a message payload.
+def decode_messages(messages: DataFrame, payload: str = "payload", malformed: str = "malformed", fields: str = "fields") -> DataFrame:
+    """Add ``malformed`` and ``fields`` to every message.
 
     ``fields`` maps each top-level key, case kept, to its value as text:
     strings unquoted, numbers as text, nested values as JSON text, JSON null
     as NULL.  Anything that is not one JSON object (unparseable, truncated, an
     array, a scalar, ``null``, empty) is malformed with NULL fields.
+
+    Each step has a projection of its own, so that a payload is parsed once
+    however often later steps use the result.
     """
     # The parser stops after the first value.  As one of two elements of an array, the
     # payload must be exactly one value, so text after an object is an error too.
-    both = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":""}}]')), T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
-    alone = (F.size(both) == 2) & F.map_contains_key(F.try_element_at(both, F.lit(2)), _END)
-    parsed = F.when(alone, F.try_element_at(both, F.lit(1)))
+    text = F.concat(F.lit("["), F.col(payload), F.lit(f',{{"{_END}":""}}]'))
+    parsed = messages.withColumn("_both", F.from_json(text, T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS))
+    both = F.col("_both")
+    alone = (F.size(both) == 2) & F.map_contains_key(F.try_element_at(both, F.lit(2)), _END) & F.col(payload).rlike(_OBJECT_SHAPE)
+    single = parsed.withColumn("_parsed", F.when(alone, F.try_element_at(both, F.lit(1)))).drop("_both")
     # The parser writes bare NaN and ±Infinity back as quoted text; give them as number text.
     unquoted = F.transform_values(
-        parsed,
+        "_parsed",
         lambda _, v: F.when(v.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.regexp_replace(v, '"', "")).otherwise(v),
     )
-    ok = payload.isNotNull() & payload.rlike(_OBJECT_SHAPE) & parsed.isNotNull()
-    return ~ok, F.when(ok, unquoted)
-
-
-def decode_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``malformed`` and ``fields`` to every message."""
-    malformed, fields = decode_fields(F.col(payload))
-    return messages.withColumns({"malformed": malformed, "fields": fields})
+    return single.withColumns({malformed: F.col("_parsed").isNull(), fields: unquoted}).drop("_parsed")
 
 
 def publish(messages: DataFrame, target: str, kafka_options: dict[str, str] | None = None) -> None:
