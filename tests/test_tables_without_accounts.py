@@ -33,8 +33,8 @@ def test_table_wide_features(spark, sf001, tmp_path):
 
 def test_raw_table_without_time_and_accounts(spark, sf001, tmp_path):
     raw = read_raw(spark, f"{sf001}/raw_txn.parquet").select("seq", *PAYLOAD)
-    for _ in range(2):
-        fs.full_etl(spark, raw, str(tmp_path / "store"))
+    runs = [fs.full_etl(spark, raw, str(tmp_path / "store")) for _ in range(2)]
+    assert runs[0].written > 0 == runs[1].written
     store = fs.read_store(spark, str(tmp_path / "store"))
     assert_same(rows_of_spark(store.select(*COLUMNS)), rows_of_duck(duck(sf001), UNTIMED_ETL_SQL))
     assert store.where("transaction_hour is not null or day_of_week is not null or is_weekend").isEmpty()

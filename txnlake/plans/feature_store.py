@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,6 +206,8 @@ def incremental_features(
 
 @dataclass
 class EtlRun:
+    """Rows read, rows left after cleaning, and rows added to the store."""
+
     read: int
     cleaned: int
     written: int
@@ -233,7 +235,8 @@ def full_etl(
     hashed = filled.withColumn("transaction_hash", transaction_hash(filled, PAYLOAD)).withColumn("id", F.col("seq"))
     carried = [c for c in ("id", "seq", "transaction_hash", "time", "amount", "is_fraud", "created_at", "user_id") if c in hashed.columns]
     # Repeats are found before the history step, which stores its input, so that history runs once.
-    flagged = flag_repeats(pin(hashed.select(*carried)), ["transaction_hash"], ["seq"], "_dup")
+    stored = pin(hashed.select(*carried))
+    flagged = flag_repeats(stored, ["transaction_hash"], ["seq"], "_dup")
     feats = engineer(
         flagged,
         [*carried, "_dup"],
@@ -243,13 +246,10 @@ def full_etl(
         as_of,
         blocks,
     )
-    clean_obs = Observation("etl_clean")
-    feats = feats.observe(clean_obs, F.count(F.lit(1)).alias("cleaned"))
-    first = feats.filter(~F.col("_dup"))
-    write_obs = Observation("etl_write")
-    rows = store_rows(first).observe(write_obs, F.count(F.lit(1)).alias("written"))
-    write_store(spark, rows, store_path)
-    return EtlRun(int(read), int(clean_obs.get.get("cleaned", 0) or 0), int(write_obs.get.get("written", 0) or 0))
+    # Counting a stored table reads no more than its file footers.
+    before = read_store(spark, store_path).count()
+    write_store(spark, store_rows(feats.filter(~F.col("_dup"))), store_path)
+    return EtlRun(int(read), stored.count(), read_store(spark, store_path).count() - before)
 
 
 def store_check(spark: SparkSession, store_path: str, limit: int = 10) -> DataFrame:
