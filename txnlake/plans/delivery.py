@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.hashing import transaction_hash
 from txnlake.functions.text import trim_ws
 from txnlake.plans.feature_store import engineer
 from txnlake.plans.processing import flag_raw_rows
@@ -62,7 +61,7 @@ def files_to_features(
     obs = Observation("files_to_features")
     observed = flagged.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if("invalid").alias("rejected"))
     accepted = observed.where("not invalid")
-    processed = accepted.select(*ARRIVAL, *PAYLOAD, "user_id", transaction_hash(accepted, PAYLOAD).alias("transaction_hash"))
+    processed = accepted.select(*ARRIVAL, *PAYLOAD, "user_id", "transaction_hash")
     insert_if_absent(spark, processed, processed_path, "transaction_hash")
 
     stored = spark.read.parquet(processed_path)

@@ -18,11 +18,13 @@ def flag_raw_rows(raw: DataFrame, order: tuple[str, ...] = ("seq", "id")) -> Dat
     """Add ``is_repeat`` and ``invalid`` to scanned raw rows.
 
     A repeat equals an earlier row (smaller ``seq``) on the 31 payload values,
-    NULLs equal.  Invalid rows are repeats, rows with any NULL number (NaN is
+    NULLs equal, found by their content hash: one narrow key instead of 31 columns
+    is shuffled.  The hash stays as ``transaction_hash``.  Invalid rows are repeats, rows with any NULL number (NaN is
     NULL after scanning), labels other than 0 or 1, and negative time or
     amount.  Infinite values are numbers and pass.
     """
-    flagged = flag_repeats(raw, PAYLOAD, list(order), "is_repeat")
+    hashed = raw.withColumn("transaction_hash", transaction_hash(raw, PAYLOAD))
+    flagged = flag_repeats(hashed, ["transaction_hash"], list(order), "is_repeat")
     return flagged.withColumn("invalid", table_invalid(flagged, NUMERIC_FEATURES))
 
 
@@ -30,9 +32,8 @@ def to_processed(accepted: DataFrame) -> DataFrame:
     """Accepted raw rows in the processed schema: ``id = seq``, payload as doubles, content hash."""
     cols = [F.col("seq").cast("bigint").alias("id")]
     cols += [F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES]
-    cols += [F.col("is_fraud").cast("smallint").alias("is_fraud"), F.col("user_id"), F.col("created_at")]
-    rows = accepted.select(*cols)
-    return rows.withColumn("transaction_hash", transaction_hash(rows, PAYLOAD))
+    cols += [F.col("is_fraud").cast("smallint").alias("is_fraud"), F.col("user_id"), F.col("created_at"), F.col("transaction_hash")]
+    return accepted.select(*cols)
 
 
 def processed_rows(raw: DataFrame) -> DataFrame:
