@@ -7,14 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlake.functions.numbers import finite_or_null
 from txnlake.operators.ranks import totals_before
 from txnlake.operators.scoring import LinearModel
 
 
 def model_margins(rows: DataFrame, models: Sequence[LinearModel], label: str = "is_fraud") -> DataFrame:
-    """``model`` (its place in ``models``), ``margin`` and ``label`` of every row and model; rows without a margin are left out."""
-    margins = rows.select(F.col(label).alias("label"), F.array(*[m.margin() for m in models]).alias("margins"))
-    return margins.select("label", F.posexplode("margins").alias("model", "margin")).where("margin is not null")
+    """``model`` (its place in ``models``), ``margin`` and ``label`` of every row and model; rows without a margin are left out.
+
+    Margins are those of :meth:`LinearModel.margin`.  Weights are data here, because one
+    expression for each of many models makes more code than Java compiles.
+    """
+    terms = sorted({t for m in models for t in m.weights})
+    weights = F.array(*[F.struct(F.lit(float(m.intercept)).alias("intercept"), F.array(*[F.lit(float(m.weights.get(t, 0.0))) for t in terms]).alias("weights")) for m in models])
+    values = rows.select(F.col(label).alias("label"), F.array(*[finite_or_null(t) for t in terms]).alias("values"))
+    each = values.select("label", "values", F.posexplode(weights).alias("model", "own"))
+    products = F.zip_with("values", "own.weights", lambda x, w: F.when(w != 0, w * x).otherwise(0.0))
+    margin = F.aggregate(products, F.col("own.intercept"), lambda total, x: total + x)
+    return each.select("label", "model", margin.alias("margin")).where("margin is not null")
 
 
 def ranking_counts(margins: DataFrame) -> DataFrame:
