@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.numbers import add_numbers, number_text
 from txnlake.schema import NUMERIC_FEATURES, PAYLOAD, V_COLUMNS, WIRE_PAYLOAD, WIRE_V_COLUMNS
+from txnlake.workspace import pin
 
 # The first rule a record breaks, in the order they are checked.
 REASONS = ["malformed_json", "missing_fields", "type_error", "negative_time", "negative_amount", "bad_label"]
@@ -165,10 +166,13 @@ def constraint_rules(df: DataFrame) -> list[tuple[str, Column]]:
 
 
 def with_constraint_flags(raw: DataFrame, order: Sequence[str] = ("seq", "id")) -> DataFrame:
-    """Add the UNIQUE-rule flags and ``broken_rules``, the names of every rule a row breaks."""
+    """Add the UNIQUE-rule flags and ``broken_rules``, the names of every rule a row breaks.
+
+    Rows are joined on their number ``_rid``, so the numbered rows are stored first.
+    """
     ordered = list(order)
     if "_rid" not in raw.columns:
-        raw = raw.withColumn("_rid", F.monotonically_increasing_id())
+        raw = pin(raw.withColumn("_rid", F.monotonically_increasing_id()))
     ordered = [c for c in ordered if c in raw.columns] + ["_rid"]
     flagged = flag_repeats(raw, ["id"], ordered, "_dup_id")
     flagged = flag_repeats(flagged, PAYLOAD, ordered, "_dup_payload")

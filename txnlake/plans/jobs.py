@@ -39,7 +39,7 @@ from txnlake.sources.topic import decode_messages, stream_table
 from txnlake.streaming.features import start_stream_features
 from txnlake.streaming.ingest import start_ingest
 from txnlake.streaming.score import STREAM_LOG_COLUMNS, start_stream_score
-from txnlake.workspace import Workspace
+from txnlake.workspace import Workspace, pin
 
 FRAUD_MODEL = "fraud_logit"
 
@@ -310,7 +310,8 @@ def label_filter(spark: SparkSession, d: str) -> DataFrame:
 
 def _validated_files(spark: SparkSession, d: str) -> DataFrame:
     text = _files(spark, d)
-    text = text.withColumns({"_rid": F.monotonically_increasing_id(), "_type_error": type_errors(text)})
+    # Rows are joined on their number, so it is stored before it is used.
+    text = pin(text.withColumns({"_rid": F.monotonically_increasing_id(), "_type_error": type_errors(text)}))
     typed = type_file_rows(text)
     content = [c for c in typed.columns if c not in ("source_file", "line_no", "_rid", "_type_error")]
     flagged = flag_repeats(typed, content, ["source_file", "line_no", "_rid"], "is_repeat")
