@@ -110,13 +110,13 @@ def feature_store_schema() -> T.StructType:
     return T.StructType([T.StructField(c, types[c]) for c in FEATURE_STORE_COLUMNS])
 
 
-def _with_event_date(df: DataFrame) -> DataFrame:
+def with_event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("event_date", F.date_from_unix_date(utc_day_number(F.col("created_at")).cast("int")))
 
 
 def write_store(spark: SparkSession, rows: DataFrame, store_path: str) -> None:
     """Insert-if-absent on ``transaction_hash``; files are partitioned by event date."""
-    insert_if_absent(spark, _with_event_date(rows), store_path, "transaction_hash", ["event_date"])
+    insert_if_absent(spark, with_event_date(rows), store_path, "transaction_hash", ["event_date"])
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
