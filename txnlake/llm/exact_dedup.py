@@ -18,15 +18,18 @@ from txnlake.workspace import pin
 FREQUENT_SHARE = 0.001
 
 
-def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", frequent_share: float = FREQUENT_SHARE, row_column: str | None = None) -> DataFrame:
     """Per document row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal when identical; null counts as empty.  Of equal texts the row with
     the largest id stays, rows without an id last; of repeated rows with that id, one
     stays.  Other columns are ignored and an empty table gives an empty result.
+
+    ``row_column`` names a column of whole numbers that tells all rows apart.  It is
+    returned as ``row``, so that callers can pick rows whose ids repeat.
     """
     digest = F.unhex(F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256))
-    rows = pin(documents.select(F.col(id_column).cast("bigint").alias("doc_id"), digest.alias("digest"), F.monotonically_increasing_id().alias("row")))
+    rows = pin(documents.select(F.col(id_column).cast("bigint").alias("doc_id"), digest.alias("digest"), (F.col(row_column) if row_column else F.monotonically_increasing_id()).alias("row")))
 
     named = rows.select(F.hex("digest").alias("name"))
     frequent = named.stat.freqItems(["name"], frequent_share).select(F.explode("name_freqItems").alias("name")).select(F.unhex("name").alias("digest"))
@@ -35,7 +38,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     is_last = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     winners = pin(copies.join(F.broadcast(sizes), "digest").where(is_last).groupBy("digest", "group_size", "keep_id").agg(F.max("row").alias("keep_row")))
 
-    settled = rows.join(F.broadcast(winners), "digest").select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest")
+    settled = rows.join(F.broadcast(winners), "digest").select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "digest", "row")
     alike = Window.partitionBy("digest")
     best_first = alike.orderBy(F.col("doc_id").desc_nulls_last(), F.col("row").desc())
     others = rows.join(F.broadcast(winners.select("digest")), "digest", "anti").select(
@@ -44,8 +47,9 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
         F.count("*").over(alike).alias("group_size"),
         (F.row_number().over(best_first) == 1).alias("kept"),
         "digest",
+        "row",
     )
-    return settled.unionByName(others).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+    return settled.unionByName(others).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"), *(["row"] if row_column else []))
 
 
 def exact_dedup(spark, sf_dir: str) -> DataFrame:

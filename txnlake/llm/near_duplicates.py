@@ -59,12 +59,30 @@ def _set_id(values: np.ndarray) -> int:
     return int(text_hash.mix(np.array([powers.sum(dtype=np.uint64) + np.uint64(len(values))], np.uint64)).view(np.int64)[0])
 
 
-def _sketch(values: np.ndarray) -> np.ndarray:
-    """Parities of the set's elements over 1024 cells: two sets differ in at least as many elements as cells."""
-    cells = np.bincount((values >> np.uint64(44)).astype(np.int64) & (64 * SKETCH_WORDS - 1), minlength=64 * SKETCH_WORDS)
+def _sketch(values: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parities of the set's elements over 64 * ``words`` cells: two sets differ in at least as many elements as cells.
+
+    ``words`` is a power of two.  Words that lie a smaller power apart add up, by exclusive
+    or, to the sketch of that length.
+    """
+    cells = np.bincount((values >> np.uint64(32)).astype(np.int64) & (64 * words - 1), minlength=64 * words)
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
+def _long_sketch(values: np.ndarray) -> np.ndarray:
+    """A sketch with at least a cell for each element; empty for sets that the short sketch is enough for."""
+    if len(values) <= 64 * SKETCH_WORDS:
+        return np.zeros(0, np.int64)
+    return _sketch(values, 1 << (-(-len(values) // 64) - 1).bit_length())
+
+
+def _differing_cells(x, y):
+    """In how many cells two sketches differ, at the length of the shorter one."""
+    words = F.least(F.size(x), F.size(y))
+    folded = lambda sketch, i: F.aggregate(F.sequence(i, F.size(sketch) - 1, words), F.lit(0).cast("bigint"), lambda total, j: total.bitwiseXOR(F.get(sketch, j)))
+    return F.aggregate(F.sequence(F.lit(0), words - 1, F.lit(1)), F.lit(0), lambda total, i: total + F.bit_count(folded(x, i).bitwiseXOR(folded(y, i))))
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.zeros(len(parts) + 1, np.int32)
     np.cumsum([len(p) for p in parts], out=offsets[1:])
@@ -73,7 +91,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: set size, set id, sketch and the prefix under the rarity order."""
+    """Per document: set size, set id, sketches and the prefix under the rarity order."""
     rank = np.unique(counts, return_inverse=True)[1].astype(np.uint32)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +100,7 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
                 values, bounds = text_hash.shingle_sets(data, offsets, width)
                 ranks = rank[_bucket(values)]
                 n = np.diff(bounds)
-                ids, prefix, sketches = [], [], []
+                ids, prefix, sketches, long_sketches = [], [], [], []
                 for i in range(last - first):
                     own, r = values[bounds[i] : bounds[i + 1]], ranks[bounds[i] : bounds[i + 1]]
                     size = int(n[i]) - (-(-percent * int(n[i]) // 100)) + 1 if n[i] else 0
@@ -94,9 +112,10 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
                     prefix.append(own_first[np.lexsort((own_first, r))[:size]])
                     ids.append(_set_id(own) if n[i] else None)
                     sketches.append(_sketch(own))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), _lists(prefix), _lists(sketches)], ["doc_id", "n", "node", "prefix", "sketch"])
+                    long_sketches.append(_long_sketch(own))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(n, pa.int64()), pa.array(ids, pa.int64()), _lists(prefix), _lists(sketches), _lists(long_sketches)], ["doc_id", "n", "node", "prefix", "sketch", "long_sketch"])
 
-    return docs.mapInArrow(find, "doc_id bigint, n bigint, node bigint, prefix array<bigint>, sketch array<bigint>")
+    return docs.mapInArrow(find, "doc_id bigint, n bigint, node bigint, prefix array<bigint>, sketch array<bigint>, long_sketch array<bigint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -119,13 +138,17 @@ def _enough(overlap, n, m, percent: int):
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets are similar enough.
 
-    Sketches rule out most other pairs; whole sets are then built for the nodes that
-    are left, and compared.
+    Short sketches rule out most other pairs, and sketches as long as the sets need most
+    of the rest.  Whole sets are then built for the nodes that are left, and compared.
     """
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("sketch").alias(f"{name}_sketch"))
     differ = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     most = (F.col("a_n") + F.col("b_n") - differ) / 2
-    left = pin(pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(most, F.col("a_n"), F.col("b_n"), percent)).select("a", "b", "a_n", "b_n"))
+    close = pin(pairs.join(side("a"), "a").join(side("b"), "b").where(_enough(most, F.col("a_n"), F.col("b_n"), percent)).select("a", "b", "a_n", "b_n"))
+    longer = nodes.where(F.size("long_sketch") > 0)
+    sketched = close.join(longer.select(F.col("node").alias("a"), F.col("long_sketch").alias("x")), "a").join(longer.select(F.col("node").alias("b"), F.col("long_sketch").alias("y")), "b")
+    unlike = sketched.where(~_enough((F.col("a_n") + F.col("b_n") - _differing_cells(F.col("x"), F.col("y"))) / 2, F.col("a_n"), F.col("b_n"), percent))
+    left = pin(close.join(unlike.select("a", "b"), ["a", "b"], "anti"))
     needed = left.select(F.col("a").alias("node")).unionByName(left.select(F.col("b").alias("node"))).distinct()
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)).alias("cell")
     cells = nodes.join(needed, "node", "semi").select(cell).distinct()
@@ -154,7 +177,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     rows = pin(prefixes(docs, width, percent, counts).withColumn("grp", F.when(F.col("n") > 0, F.xxhash64("prefix", "n"))))
 
     filled = rows.where("n > 0")
-    members = pin(filled.groupBy("grp", "node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")))
+    members = pin(filled.groupBy("grp", "node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch")))
     slim = members.select("grp", "node")
     groups = filled.select("grp", "n", "prefix").dropDuplicates(["grp"])
     tokens = groups.select("grp", "n", F.posexplode("prefix").alias("pos", "token"))
