@@ -20,43 +20,61 @@ from txnlake.workspace import pin
 TOXIC_FROM = 0.3
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """Documents with a number for each row, stored so that it can be joined on."""
-    return pin(docs.withColumn("_row", F.monotonically_increasing_id()))
+def _free(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
-def _by_row(numbered: DataFrame) -> DataFrame:
-    """The row number as the id and the text, for operators that report by id."""
-    return numbered.select(F.col("_row").alias("doc_id"), "text")
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number for each row, stored so that it can be joined on, and that column's name."""
+    row = _free("_row", docs)
+    return pin(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays under the limit; the scores are learned from all labels."""
+    """Documents whose toxicity score stays under the limit; the scores are learned from all labels.
+
+    Rows are judged one by one, so null and repeated ids do no harm.  Null and empty texts stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return with_toxicity(docs, labels, "_toxicity").where(F.col("_toxicity") < TOXIC_FROM).drop("_toxicity")
+    score = _free("_toxicity", docs)
+    return with_toxicity(docs, labels, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of identical texts: the one with the largest id."""
-    settled = exact_duplicates(docs)
-    kept = settled.where("kept").select(F.col("doc_id").alias("_kept"), F.col("text_sha256").alias("_digest")).distinct()
-    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]) & (digest == kept["_digest"]), "semi").dropDuplicates(["doc_id", "text"])
+    """One row of each group of identical texts: the one with the largest id.
+
+    Null and empty texts are copies of each other.  Of repeated rows one stays, and a row
+    without an id stays only if no copy has one.
+    """
+    numbered, row = _with_row(docs)
+    kept = exact_duplicates(numbered, row_column=row).where("kept").select(F.col("row").alias(row))
+    return numbered.join(kept, row, "semi").drop(row)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, 80 per cent alike."""
-    numbered = _with_row(docs)
-    groups = near_duplicate_components(_by_row(numbered))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return numbered.join(kept, "_row", "semi").drop("_row")
+    """One row of each group of near copies: five-word shingles, 80 per cent alike.
+
+    Rows are told apart by number, not by id.  Texts without words are nobody's copy and stay.
+    """
+    numbered, row = _with_row(docs)
+    groups = near_duplicate_components(numbered, id_column=row)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return numbered.join(kept, row, "semi").drop(row)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    numbered = _with_row(docs)
-    taken = mix_sources(numbered.select(F.col("_row").alias("doc_id"), "text", "source")).where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
-    repeated = numbered.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    """Rows as often as the mix of sources takes them.
+
+    A null source counts as a source of its own.  Texts without words add nothing to the mix.
+    """
+    numbered, row = _with_row(docs)
+    copies = _free("_copies", docs)
+    taken = mix_sources(numbered.select(F.col(row).alias("doc_id"), "text", "source")).where("copies > 0").select(F.col("doc_id").alias(row), F.col("copies").alias(copies))
+    repeated = numbered.join(taken, row).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
     return repeated.select(*docs.columns)
 
 
