@@ -117,6 +117,18 @@ def test_pipeline_stages(spark, tables):
     assert stages["packing"](spark, mixed, tables).where("piece = 0").count() == mixed.count()
 
 
+def test_stages_keep_columns_with_clashing_names(spark, tables):
+    rows = [(1, None, "a", 1, 2, "x"), (1, "", "a", 3, 4, "y"), (None, "one two", "b", 5, 6, "z"), (2, "one two", None, 7, 8, "u"), (2, "one two", None, 7, 8, "u")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, _row int, copies int, _copies string")
+    unique = corpus_pipeline.drop_copies(spark, docs, tables)
+    assert unique.columns == docs.columns
+    assert sorted((r.doc_id, r.text or "") for r in unique.collect()) == [(1, ""), (2, "one two")]
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        got = stage(spark, unique, tables)
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.collect()} <= set(rows)
+
+
 def test_toxic_rows_take_no_clean_rows_along(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     clean = "the meeting is on monday and all of the notes are in the shared folder"
