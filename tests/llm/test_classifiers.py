@@ -139,3 +139,16 @@ def test_toxic_rows_take_no_clean_rows_along(spark, tables):
     assert kept.columns == docs.columns
     got = kept.where("doc_id is null or doc_id = -5").select("doc_id", "text").collect()
     assert sorted(((r.doc_id or 0), r.text) for r in got) == [(-5, clean), (0, clean)]
+
+
+def test_every_labelled_text_teaches_what_is_toxic(spark):
+    """A rare insult counts among many other labels, and in long texts; the insult is made up."""
+    plain = "the meeting is on monday and all of the notes are in the folder "
+    rows = [(k, plain + f"item {k % 50}", 0) for k in range(20_000)]
+    rows += [(20_000 + k, plain * 400 + "you grumblefink", 1) for k in range(60)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int").repartition(8)
+    docs = spark.createDataFrame([(-1, "what a grumblefink"), (-2, "what a meeting")], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table.select("doc_id", "text").unionByName(docs), table).where("doc_id < 0").collect()}
+    assert scores[-1] > 0.3 > scores[-2]
+    lexicon = toxicity.learn_lexicon(table.select("text", F.col("toxic").alias("label")))
+    assert lexicon["grumblefink$"] == pytest.approx(np.log(60.5 / 60) - np.log(0.5 / 20_000) - 60**-0.5)

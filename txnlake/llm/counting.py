@@ -1,8 +1,9 @@
-"""Adding up fixed-size tables of counts over a whole column, and samples of labelled rows."""
+"""Counts over a whole column, and samples of labelled rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = 16
+#: Different terms that a task counts before it passes the counts on.
+TERMS_HELD = 500_000
 
 
 def total_counts(column: DataFrame, count: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
@@ -43,6 +46,34 @@ def total_counts(column: DataFrame, count: Callable[[pa.Array], np.ndarray], siz
     return out.reshape(-1)
 
 
+def rows_holding(rows: DataFrame, terms: Callable[..., Iterable[str]]) -> DataFrame:
+    """In how many rows each term stands: ``term``, ``kind`` and ``rows``.
+
+    ``rows`` has two columns: a value, whose distinct terms ``terms`` returns, and a whole
+    number, the kind of row; kinds are counted apart.  The term null stands in every row.
+    Tasks add up their own rows before the shuffle.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, Counter] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for kind, counts in held.items():
+                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array([kind] * len(counts), pa.int32()), pa.array(counts.values(), pa.int64())], ["term", "kind", "rows"])
+            held.clear()
+
+        for batch in batches:
+            for value, kind in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                counts = held.setdefault(kind, Counter())
+                counts.update(terms(value))
+                counts[None] += 1
+                if len(counts) > TERMS_HELD:
+                    yield from counted()
+        yield from counted()
+
+    return rows.mapInArrow(count, "term string, kind int, rows bigint").groupBy("term", "kind").agg(F.sum("rows").alias("rows"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, most_chars: int = 20_000) -> tuple[list[str], np.ndarray]:
     """The texts of at most ``rows`` labels, of up to ``most_chars`` characters, chosen by a hash of the id.
 

@@ -3,7 +3,8 @@
 Writers hide words by leetspeak, by spacing letters out and by repeating them.  Each
 suspicious token is a noisy reading of a hidden word: a lattice of possible letters is
 decoded by the Viterbi algorithm under a character language model of the corpus.  The
-restored words are then scored by a lexicon and a logistic model learned from labels.
+restored words are then scored by a lexicon and a logistic model.  Both are learned from
+every labelled text: Spark adds up in how many toxic and clean ones each word stands.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,15 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.llm import text_hash
-from txnlake.llm.counting import labelled_sample, total_counts
-from txnlake.llm.logistic import fit_logistic, logistic
+from txnlake.llm.counting import rows_holding, total_counts
+from txnlake.llm.logistic import logistic
+from txnlake.operators.training import fit_logistic
+from txnlake.workspace import pin
 
 #: Letters that a symbol may stand for.
 READINGS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "+": "t", "|": "il", "(": "c", "€": "e"}
 #: Symbols put between letters.
 SILENT = frozenset(".-_*~ '")
-#: Labelled texts that the lexicon and the model are fitted on.
-TRAINING_ROWS = 6000
+#: A word is known if it stands in so many texts, and in this share of them: misspellings are as common in larger tables.
+LEAST_TEXTS = 4
+LEAST_SHARE = 1 / 1500
+#: Weight of the squared coefficients beside the mean log loss.
+RIDGE = 0.00025
+FEATURES = ["strong", "top_five", "top_twenty", "share"]
 PREFIXES = range(4, 8)
 #: Longest token that is read as one word only.
 WORD_CHARS = 40
@@ -86,13 +93,27 @@ def disguised_ends(token: str) -> set[str]:
     return {token[a:b] for a in {first, *starts[:1], *starts[-4:]} for b in {last, *ends[:4], *ends[-1:]}} - {core}
 
 
-def word_model(texts: list[str], least_texts: int = 4) -> dict[str, float]:
+def plain_words(text: str | None) -> set[str]:
+    """The distinct words of a text that are letters only, in lower case."""
+    return {w for w in {t.strip(_PUNCTUATION) for t in (text or "").lower().split()} if w.isalpha()}
+
+
+def word_model(texts: list[str], least_texts: int = LEAST_TEXTS) -> dict[str, float]:
     """Log-probability of each word that stands in at least so many of the texts."""
-    counts = Counter(w for t in texts for w in {t.strip(_PUNCTUATION) for t in t.lower().split()} if w.isalpha())
+    counts = Counter(w for t in texts for w in plain_words(t))
     total = sum(counts.values())
     return {w: math.log(n / total) for w, n in counts.items() if n >= least_texts}
 
 
+def known_words(texts: DataFrame) -> dict[str, float]:
+    """The :func:`word_model` of all texts of a one-column table."""
+    counts = pin(rows_holding(texts.withColumn("kind", F.lit(0)), plain_words))
+    words = counts.where("term is not null")
+    least = max(LEAST_TEXTS, LEAST_SHARE * (counts.where("term is null").agg(F.sum("rows")).first()[0] or 0))
+    total = words.agg(F.sum("rows")).first()[0]
+    return {r.term: math.log(r.rows / total) for r in words.where(F.col("rows") >= least).collect()}
+
+
 class Restorer:
     """Turns a text into its set of words, with disguised ones decoded.
 
@@ -205,70 +226,98 @@ class Restorer:
         return plain
 
 
+@lru_cache(100_000)
 def _parts(word: str) -> list[str]:
     return [word + "$", *(word[:k] for k in PREFIXES if k <= len(word))]
 
 
-def learn_lexicon(texts: list[set[str]], toxic: np.ndarray, least_texts: int = 4) -> dict[str, float]:
-    """How much more often whole words and beginnings of words occur in toxic texts, as a cautious log-ratio."""
-    counts = [Counter(), Counter()]
-    for words, label in zip(texts, toxic):
-        counts[int(label > 0)].update({p for w in words for p in _parts(w)})
-    clean, bad = max(1, int((toxic <= 0).sum())), max(1, int((toxic > 0).sum()))
-    out = {}
-    for part, n in counts[1].items():
-        ratio = math.log((n + 0.5) / bad) - math.log((counts[0][part] + 0.5) / clean) - 1 / math.sqrt(n)
-        if n >= least_texts and ratio > 1:
-            out[part] = ratio
-    return out
+def learn_lexicon(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> dict[str, float]:
+    """How much more often whole words and beginnings of words occur in toxic texts, as a cautious log-ratio.
+
+    ``texts`` holds each text's distinct words, in one string, and its label, 1 if it is toxic and 0 if not.
+    """
+    counts = rows_holding(texts, lambda words: {p for w in words.split() for p in _parts(w)})
+    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rows")).otherwise(0))
+    found = pin(counts.groupBy("term").agg(of(0).alias("clean"), of(1).alias("toxic")).where(F.col("term").isNull() | (F.col("toxic") >= least_texts)))
+    texts_of = found.where("term is null").first()
+    if texts_of is None:
+        return {}
+    clean, toxic = max(1, texts_of.clean), max(1, texts_of.toxic)
+    ratio = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean) - 1 / F.sqrt("toxic")
+    return {r.term: r.ratio for r in found.where("term is not null").select("term", ratio.alias("ratio")).where("ratio > 1").collect()}
+
+
+def suspicion(lexicon: dict[str, float]) -> Callable[[str], float]:
+    """How suspect a word is: the largest log-ratio of its parts, or 0."""
+    return lru_cache(100_000)(lambda word: max(0.0, *(lexicon.get(p, 0.0) for p in _parts(word))))
 
 
-def features(words: set[str], lexicon: dict[str, float]) -> list[float]:
+def features(words: list[str], suspect: Callable[[str], float]) -> list[float]:
     """How many words are suspect, how strongly, and what share of all words they are."""
-    found = sorted((v for w in words if (v := max(map(lexicon.get, _parts(w), _ZEROS))) > 0), reverse=True)
+    found = sorted(filter(None, map(suspect, words)), reverse=True)
     strong = sum(v > 2 for v in found)
     return [math.log1p(strong), sum(found[:5]) / 5, sum(found[:20]) / 20, math.log1p(100 * strong / (len(words) + 5))]
 
 
-_ZEROS = [0.0] * (len(PREFIXES) + 1)
-
-
-def score_toxicity(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document row: ``doc_id`` and a toxicity ``score`` from 0 to 1.
 
-    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn from;
-    at most ``training_rows`` of them are used.  Whole texts are scored.  Null and empty
-    texts score like a text without suspect words.  Without usable labels every score is
-    0.5.  Repeated rows stay, other columns are ignored, and an empty table gives an empty
-    result.
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn from; all
+    of them are used.  Whole texts are read.  Null and empty texts score like a text
+    without suspect words.  Without usable labels every score is 0.5.  Repeated rows stay,
+    other columns are ignored, and an empty table gives an empty result.
     """
     docs = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return with_toxicity(docs, labels, "score", training_rows).drop("text")
+    return with_toxicity(docs, labels, "score")
 
 
-def with_toxicity(docs: DataFrame, labels: DataFrame, name: str, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """Every row of ``docs`` as it came, with its toxicity score in a new column ``name``.
+def with_restored_words(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with each text cut down to its distinct words, disguised ones decoded."""
+    model, listed = character_model(docs.select("text")), known_words(docs.select("text"))
+    at = docs.columns.index("text")
 
-    Scores go with rows, not ids, so missing and repeated ids do no harm.
-    """
-    model = character_model(docs.select("text"))
-    texts, toxic = labelled_sample(docs, labels, "toxic", training_rows)
-    listed = word_model(texts)
-    restore = Restorer(model, listed)
-    words = [restore.words(t) for t in texts]
-    half = len(words) * 2 // 3
-    lexicon = learn_lexicon(words[:half], toxic[:half])
-    weights = fit_logistic(np.array([features(w, lexicon) for w in words[half:]]).reshape(-1, 4), toxic[half:])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model, listed)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                found = np.array([features(restorer.words(t or ""), lexicon) for t in part.column("text").to_pylist()])
-                yield part.append_column(name, pa.array(logistic(found, weights)))
+                words = pa.array([" ".join(sorted(restorer.words(t or ""))) for t in part.column(at).to_pylist()], pa.string())
+                yield part.set_column(at, "text", words)
+
+    return docs.mapInArrow(restore, docs.schema)
+
+
+def _with_features(rows: DataFrame, lexicon: dict[str, float], finish: Callable[[np.ndarray], np.ndarray], names: list[str]) -> DataFrame:
+    """``rows`` with columns made of the features of their words, which are dropped."""
+    at = rows.columns.index("text")
+    kept = [f for f in rows.schema.fields if f.name != "text"]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suspect = suspicion(lexicon)
+        for batch in batches:
+            found = finish(np.array([features(words.split(), suspect) for words in batch.column(at).to_pylist()]).reshape(-1, len(FEATURES)))
+            columns = [c for k, c in enumerate(batch.columns) if k != at]
+            yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x) for x in found.T)], [*(f.name for f in kept), *names])
+
+    return rows.mapInArrow(add, T.StructType([*kept, *(T.StructField(n, T.DoubleType()) for n in names)]))
+
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))
+def with_toxicity(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
+    """Every row of ``docs`` with its toxicity score in a new column ``name`` in place of its text.
+
+    Scores go with rows, not ids, so missing and repeated ids do no harm.  Two thirds of
+    the labelled texts make the lexicon, and the rest weigh what it finds.
+    """
+    known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("labelled")).agg((F.max("toxic") > 0).cast("int").alias(name))
+    # Labels are as many as texts, so they are not sent to every machine.  Until it holds the score, the new column holds the label.
+    restored = pin(with_restored_words(docs).join(known.hint("shuffle_hash"), F.col("doc_id") == F.col("labelled"), "left").drop("labelled"))
+    labelled = restored.where(F.col(name).isNotNull()).select("doc_id", "text", F.col(name).alias("label"))
+    weighs = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    lexicon = learn_lexicon(labelled.where(~weighs).select("text", "label"))
+    found = pin(_with_features(labelled.where(weighs).select("text", "label"), lexicon, lambda found: found, FEATURES))
+    fitted = fit_logistic(found, "toxicity", "", FEATURES, "label", RIDGE)
+    weights = np.array([*fitted.weights.values(), fitted.intercept]) if fitted else np.zeros(len(FEATURES) + 1)
+    return _with_features(restored.drop(name), lexicon, lambda found: logistic(found, weights)[:, None], [name])
 
 
 def toxicity(spark, sf_dir: str) -> DataFrame:
