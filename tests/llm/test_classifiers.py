@@ -152,3 +152,14 @@ def test_every_labelled_text_teaches_what_is_toxic(spark):
     assert scores[-1] > 0.3 > scores[-2]
     lexicon = toxicity.learn_lexicon(table.select("text", F.col("toxic").alias("label")))
     assert lexicon["grumblefink$"] == pytest.approx(np.log(60.5 / 60) - np.log(0.5 / 20_000) - 60**-0.5)
+
+
+def test_toxic_stage_learns_from_long_and_rare_texts(spark, tmp_path):
+    """The pipeline drops what only long labelled texts show to be toxic; the insult is made up."""
+    plain = "the meeting is on monday and all of the notes are in the folder "
+    rows = [(k, plain + f"item {k % 50}", 0) for k in range(2000)] + [(2000 + k, plain * 400 + "you grumblefink", 1) for k in range(60)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    table.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = table.select("doc_id", "text").unionByName(spark.createDataFrame([(None, "what a grumblefink"), (None, "what a meeting")], "doc_id bigint, text string"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id is null").collect()
+    assert [r.text for r in kept] == ["what a meeting"]

@@ -38,6 +38,7 @@ LEAST_SHARE = 1 / 1500
 RIDGE = 0.00025
 FEATURES = ["strong", "top_five", "top_twenty", "share"]
 PREFIXES = range(4, 8)
+START = PREFIXES[0]
 #: Longest token that is read as one word only.
 WORD_CHARS = 40
 #: Log-probability that a word is not a listed one.
@@ -247,14 +248,13 @@ def learn_lexicon(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> dict[str,
     return {r.term: r.ratio for r in found.where("term is not null").select("term", ratio.alias("ratio")).where("ratio > 1").collect()}
 
 
-def suspicion(lexicon: dict[str, float]) -> Callable[[str], float]:
-    """How suspect a word is: the largest log-ratio of its parts, or 0."""
-    return lru_cache(100_000)(lambda word: max(0.0, *(lexicon.get(p, 0.0) for p in _parts(word))))
+def features(words: list[str], lexicon: dict[str, float], starts: set[str]) -> list[float]:
+    """How many words are suspect, how strongly, and what share of all words they are.
 
-
-def features(words: list[str], suspect: Callable[[str], float]) -> list[float]:
-    """How many words are suspect, how strongly, and what share of all words they are."""
-    found = sorted(filter(None, map(suspect, words)), reverse=True)
+    ``starts`` holds the first characters of all entries of the lexicon; most words have none of them.
+    """
+    near = [w for w in words if (w + "$")[:START] in starts]
+    found = sorted((v for w in near if (v := max(lexicon.get(p, 0.0) for p in _parts(w))) > 0), reverse=True)
     strong = sum(v > 2 for v in found)
     return [math.log1p(strong), sum(found[:5]) / 5, sum(found[:20]) / 20, math.log1p(100 * strong / (len(words) + 5))]
 
@@ -293,9 +293,9 @@ def _with_features(rows: DataFrame, lexicon: dict[str, float], finish: Callable[
     kept = [f for f in rows.schema.fields if f.name != "text"]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suspect = suspicion(lexicon)
+        starts = {part[:START] for part in lexicon}
         for batch in batches:
-            found = finish(np.array([features(words.split(), suspect) for words in batch.column(at).to_pylist()]).reshape(-1, len(FEATURES)))
+            found = finish(np.array([features(words.split(), lexicon, starts) for words in batch.column(at).to_pylist()]).reshape(-1, len(FEATURES)))
             columns = [c for k, c in enumerate(batch.columns) if k != at]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x) for x in found.T)], [*(f.name for f in kept), *names])
 
