@@ -163,3 +163,13 @@ def test_toxic_stage_learns_from_long_and_rare_texts(spark, tmp_path):
     docs = table.select("doc_id", "text").unionByName(spark.createDataFrame([(None, "what a grumblefink"), (None, "what a meeting")], "doc_id bigint, text string"))
     kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id is null").collect()
     assert [r.text for r in kept] == ["what a meeting"]
+
+
+def test_rows_of_stored_tables_keep_their_numbers(spark, tmp_path):
+    rows = [(k % 3, f"text {k}") for k in range(300)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5).write.parquet(f"{tmp_path}/docs")
+    stored = spark.read.parquet(f"{tmp_path}/docs")
+    for docs in (stored, stored.unionByName(stored), stored.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))):
+        numbered, row = corpus_pipeline._with_row(docs)
+        assert numbered.select(row).distinct().count() == docs.count()
+        assert numbered.join(numbered.select(row, F.col("text").alias("again")), row).where("text = again").count() == docs.count()

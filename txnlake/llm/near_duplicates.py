@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlake.llm import text_hash
@@ -181,8 +181,10 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     slim = members.select("grp", "node")
     groups = filled.select("grp", "n", "prefix").dropDuplicates(["grp"])
     tokens = groups.select("grp", "n", F.posexplode("prefix").alias("pos", "token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min_by("grp", "pos").alias("pivot")).where("holders > 1")
-    entries = pin(tokens.join(shared.select("token", "pivot"), "token"))
+    holders = Window.partitionBy("token")
+    # One shuffle brings a shingle's holders together, to count them and to name the pivot.
+    met = tokens.withColumn("holders", F.count("*").over(holders)).withColumn("pivot", F.min(F.struct("pos", "grp")).over(holders)["grp"])
+    entries = pin(met.where("holders > 1").drop("holders"))
 
     heads = slim.groupBy("grp").agg(F.min("node").alias("head"))
     to_pivot = entries.where("grp <> pivot").select("grp", "pivot").distinct().join(heads.withColumnRenamed("grp", "pivot"), "pivot").select("grp", "head")
