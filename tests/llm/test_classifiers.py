@@ -5,12 +5,16 @@ The insults, junk and prose here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from txnlake.llm import language_id, quality_classifier, toxicity
+from txnlake.workspace import shared_root
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +22,11 @@ def tables(sf001):
     return sf001
 
 
+def _stored(spark) -> list[str]:
+    """Files of the tables that operators have stored so far."""
+    return glob.glob(f"{shared_root(spark).removeprefix('file:')}/pinned/*/*.parquet")
+
+
 def test_disguised_words_are_restored(spark):
     texts = ["the moron met an idiot and a pathetic loser", "he is a stupid clown and a moron", "an idiot is an idiot"] * 50
     column = spark.createDataFrame([(t,) for t in texts], "text string")
@@ -154,6 +163,21 @@ def test_every_labelled_text_teaches_what_is_toxic(spark):
     assert lexicon["grumblefink$"] == pytest.approx(np.log(60.5 / 60) - np.log(0.5 / 20_000) - 60**-0.5)
 
 
+def test_restored_words_are_stored_small(spark):
+    """The copy of all words, nearly as large as the texts, takes the tighter compression."""
+    before = set(_stored(spark))
+    docs = spark.createDataFrame([(k, f"the meeting {k} is on monday") for k in range(50)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    assert toxicity.score_toxicity(docs, labels).count() == 50
+    copies = [f for f in _stored(spark) if f not in before and {"doc_id", "text"} <= set(pq.read_schema(f).names)]
+    assert copies
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in copies} == {"ZSTD"}
+
+
+def test_parts_of_words():
+    assert toxicity.parts(["an", "idea", "meetings"]) == {"an$", "idea$", "idea", "meetings$", "meet", "meeti", "meetin", "meeting"}
+
+
 def test_toxic_stage_learns_from_long_and_rare_texts(spark, tmp_path):
     """The pipeline drops what only long labelled texts show to be toxic; the insult is made up."""
     plain = "the meeting is on monday and all of the notes are in the folder "

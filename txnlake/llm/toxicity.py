@@ -96,7 +96,9 @@ def disguised_ends(token: str) -> set[str]:
 
 def plain_words(text: str | None) -> set[str]:
     """The distinct words of a text that are letters only, in lower case."""
-    return {w for w in {t.strip(_PUNCTUATION) for t in (text or "").lower().split()} if w.isalpha()}
+    given = set((text or "").lower().split())
+    plain = set(filter(str.isalpha, given))
+    return plain.union(filter(str.isalpha, [t.strip(_PUNCTUATION) for t in given - plain]))
 
 
 def word_model(texts: list[str], least_texts: int = LEAST_TEXTS) -> dict[str, float]:
@@ -210,12 +212,14 @@ class Restorer:
     def words(self, text: str) -> set[str]:
         lower = text.lower()
         given = set(lower.split())
-        tokens = {t.strip(_PUNCTUATION) for t in given}
-        plain = set(filter(str.isalpha, tokens))
+        plain = set(filter(str.isalpha, given))
+        marked = given - plain
+        tokens = {t.strip(_PUNCTUATION) for t in marked}
+        plain.update(filter(str.isalpha, tokens))
         odd = [t for t in tokens - plain if len(t) > 3]
         if _TRIPLE.search(lower):
             odd += [t for t in plain if _TRIPLE.search(t)]
-        for t in {t.strip(_MARKS) for t in given}:
+        for t in {t.strip(_MARKS) for t in marked}:
             if t[:1] in _ENDS or t[-1:] in _ENDS:
                 odd += [x for x in disguised_ends(t) if len(x) > 2 and not self._punctuated(x)]
         runs = {m[1][::2] for m in _SPACED.finditer(lower)}
@@ -227,9 +231,13 @@ class Restorer:
         return plain
 
 
-@lru_cache(100_000)
-def _parts(word: str) -> list[str]:
-    return [word + "$", *(word[:k] for k in PREFIXES if k <= len(word))]
+def parts(words: list[str]) -> set[str]:
+    """The words, each with an end mark, and their beginnings."""
+    found = {w + "$" for w in words}
+    for k in PREFIXES:
+        words = [w for w in words if len(w) >= k]
+        found.update([w[:k] for w in words])
+    return found
 
 
 def learn_lexicon(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> dict[str, float]:
@@ -237,7 +245,7 @@ def learn_lexicon(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> dict[str,
 
     ``texts`` holds each text's distinct words, in one string, and its label, 1 if it is toxic and 0 if not.
     """
-    counts = rows_holding(texts, lambda words: {p for w in words.split() for p in _parts(w)})
+    counts = rows_holding(texts, lambda words: parts(words.split()))
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rows")).otherwise(0))
     found = pin(counts.groupBy("term").agg(of(0).alias("clean"), of(1).alias("toxic")).where(F.col("term").isNull() | (F.col("toxic") >= least_texts)))
     texts_of = found.where("term is null").first()
@@ -253,8 +261,9 @@ def features(words: list[str], lexicon: dict[str, float], starts: set[str]) -> l
 
     ``starts`` holds the first characters of all entries of the lexicon; most words have none of them.
     """
+    weight = lexicon.get
     near = [w for w in words if (w + "$")[:START] in starts]
-    found = sorted((v for w in near if (v := max(lexicon.get(p, 0.0) for p in _parts(w))) > 0), reverse=True)
+    found = sorted((v for w in near if (v := max([weight(w + "$", 0.0), *[weight(w[:k], 0.0) for k in PREFIXES]])) > 0), reverse=True)
     strong = sum(v > 2 for v in found)
     return [math.log1p(strong), sum(found[:5]) / 5, sum(found[:20]) / 20, math.log1p(100 * strong / (len(words) + 5))]
 
@@ -310,7 +319,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("labelled")).agg((F.max("toxic") > 0).cast("int").alias(name))
     # Labels are as many as texts, so they are not sent to every machine.  Until it holds the score, the new column holds the label.
-    restored = pin(with_restored_words(docs).join(known.hint("shuffle_hash"), F.col("doc_id") == F.col("labelled"), "left").drop("labelled"))
+    restored = pin(with_restored_words(docs).join(known.hint("shuffle_hash"), F.col("doc_id") == F.col("labelled"), "left").drop("labelled"), codec="zstd")
     labelled = restored.where(F.col(name).isNotNull()).select("doc_id", "text", F.col(name).alias("label"))
     weighs = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     lexicon = learn_lexicon(labelled.where(~weighs).select("text", "label"))
