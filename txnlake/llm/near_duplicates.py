@@ -1,15 +1,19 @@
 """Groups of near-duplicate texts by an exact Jaccard join over word shingles.
 
-The join is a grouped prefix join.  Two sets that are similar enough share one of
+The join is a grouped prefix join.  Two sets that are similar enough share some of
 their first few elements under any common order, so each set is looked up by that
-prefix only.  The order puts rare shingles first, by counts over all texts.  Texts
+prefix only.  The order puts rare shingles first, by rough counts over all texts.  Texts
 with the same prefix and size are collapsed into one group, pairs of groups are
 filtered by size and position, and only then are members expanded and verified.
 
+Rough counts don't tell a passage that some dozens of texts share from rare shingles.
+Prefixes are therefore longer than they need to be, their shingles' holders are counted
+exactly, and each group leaves out as many of its most common shingles as were added.
+
 Large groups of near copies stay cheap: members are first verified against one pivot
 for each shared shingle, which links most of them with as many comparisons as there
-are members.  What is left to compare are pairs that are still in different
-components.
+are members.  Texts that may still link with another component are looked up once more,
+by whole sets under exact counts: first against pivots again, then against each other.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ BUCKETS = 1 << 18
 SKETCH_WORDS = 16
 #: Texts are looked up again by a hash of their id into so many cells, so the list of cells to look for is never longer.
 ID_CELLS = 1 << 20
+#: Prefixes are longer by the number of shingles that a similar set must share, divided by this.
+SPARE_PART = 8
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -91,7 +97,14 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: set size, set id, sketches and the prefix under the rarity order."""
+    """Per document: set size, set id, sketches and the prefix under the rarity order.
+
+    The prefix has some shingles to spare.  Similar sets share at least ``percent`` per cent
+    of either one.  Say the prefix of x ends first in the common order.  Then both prefixes
+    hold more shared shingles than x has to spare.  For a larger y, the shared part is larger
+    by at least what y has to spare beyond x.  So when both leave out as many of their most
+    common shingles as they have to spare, the rarest shared one stays in both.
+    """
     rank = np.unique(counts, return_inverse=True)[1].astype(np.uint32)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +116,8 @@ def prefixes(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> D
                 ids, prefix, sketches, long_sketches = [], [], [], []
                 for i in range(last - first):
                     own, r = values[bounds[i] : bounds[i + 1]], ranks[bounds[i] : bounds[i + 1]]
-                    size = int(n[i]) - (-(-percent * int(n[i]) // 100)) + 1 if n[i] else 0
+                    shared = -(-percent * int(n[i]) // 100)
+                    size = int(n[i]) - shared + 1 + shared // SPARE_PART if n[i] else 0
                     if size < len(own):
                         near = np.flatnonzero(r <= np.partition(r, size - 1)[size - 1])
                         own_first, r = own[near], r[near]
@@ -131,10 +145,39 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(find, "node bigint, shingles array<bigint>")
 
 
+def _meetings(lists: DataFrame, length, left_out) -> DataFrame:
+    """The shingles by which sets find each other: ``token``, ``owner``, its size ``n``, ``pos`` and the ``pivot``.
+
+    ``lists`` has the columns ``owner``, ``n`` and ``shingles``, of which there are ``length``.
+    Each owner leaves out its ``left_out`` most common ones, by exact counts over all lists.
+    ``pos`` is the number of rarer shingles in its list.  The pivot is the holder with the
+    fewest of them.
+    """
+    holders = Window.partitionBy("token")
+    commonest = Window.partitionBy("owner").orderBy(F.desc("holders"), F.desc("token"))
+    shared = lists.select("owner", "n", F.explode("shingles").alias("token")).withColumn("holders", F.count("*").over(holders)).where("holders > 1")
+    kept = shared.withColumn("place", F.row_number().over(commonest)).where(F.col("place") > left_out).select("token", "owner", "n", (length - F.col("place")).alias("pos"))
+    met = kept.withColumn("holders", F.count("*").over(holders)).withColumn("pivot", F.min(F.struct("pos", "owner")).over(holders)["owner"])
+    return met.where("holders > 1").drop("holders")
+
+
+def _with_components(entries: DataFrame, comps: DataFrame) -> DataFrame:
+    """Entries with the component ``comp`` of their owner and ``pivot_comp`` of their pivot."""
+    return entries.join(comps, "owner").join(comps.select(F.col("owner").alias("pivot"), F.col("comp").alias("pivot_comp")), "pivot")
+
+
 def _enough(overlap, n, m, percent: int):
     return (100 + percent) * overlap >= percent * (n + m)
 
 
+def _whole_sets(needed: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``node`` and ``shingles`` of the nodes in ``needed``, built from their texts again."""
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)).alias("cell")
+    cells = nodes.join(needed, "node", "semi").select(cell).distinct()
+    texts = docs.select("text", cell).join(F.broadcast(cells), "cell", "semi").select("text")
+    return pin(_sets(texts, width).join(needed, "node", "semi").dropDuplicates(["node"]))
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets are similar enough.
 
@@ -150,10 +193,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, per
     unlike = sketched.where(~_enough((F.col("a_n") + F.col("b_n") - _differing_cells(F.col("x"), F.col("y"))) / 2, F.col("a_n"), F.col("b_n"), percent))
     left = pin(close.join(unlike.select("a", "b"), ["a", "b"], "anti"))
     needed = left.select(F.col("a").alias("node")).unionByName(left.select(F.col("b").alias("node"))).distinct()
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(ID_CELLS)).alias("cell")
-    cells = nodes.join(needed, "node", "semi").select(cell).distinct()
-    texts = docs.select("text", cell).join(F.broadcast(cells), "cell", "semi").select("text")
-    sets = pin(_sets(texts, width).join(needed, "node", "semi").dropDuplicates(["node"]))
+    sets = _whole_sets(needed, nodes, docs, width)
     with_sets = left.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     return with_sets.where(_enough(F.size(F.array_intersect("x", "y")), F.col("a_n"), F.col("b_n"), percent)).select("a", "b")
 
@@ -179,34 +219,40 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     filled = rows.where("n > 0")
     members = pin(filled.groupBy("grp", "node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch")))
     slim = members.select("grp", "node")
-    groups = filled.select("grp", "n", "prefix").dropDuplicates(["grp"])
-    tokens = groups.select("grp", "n", F.posexplode("prefix").alias("pos", "token"))
-    holders = Window.partitionBy("token")
-    # One shuffle brings a shingle's holders together, to count them and to name the pivot.
-    met = tokens.withColumn("holders", F.count("*").over(holders)).withColumn("pivot", F.min(F.struct("pos", "grp")).over(holders)["grp"])
-    entries = pin(met.where("holders > 1").drop("holders"))
+    needed = F.ceil(percent * F.col("n") / 100)
+    spare = F.floor(needed / SPARE_PART)
+    groups = filled.select(F.col("grp").alias("owner"), "n", F.col("prefix").alias("shingles")).dropDuplicates(["owner"])
+    entries = pin(_meetings(groups, F.col("n") - needed + 1 + spare, spare))
 
     heads = slim.groupBy("grp").agg(F.min("node").alias("head"))
-    to_pivot = entries.where("grp <> pivot").select("grp", "pivot").distinct().join(heads.withColumnRenamed("grp", "pivot"), "pivot").select("grp", "head")
+    to_pivot = entries.where("owner <> pivot").select(F.col("owner").alias("grp"), "pivot").distinct().join(heads.withColumnRenamed("grp", "pivot"), "pivot").select("grp", "head")
     first = slim.join(to_pivot.unionByName(heads), "grp").where("node <> head").select(*_ordered("node", "head")).distinct()
     links = pin(_linked(first, members, docs, width, percent))
     found = pin(connected_components(links, most_steps=1))
 
     placed = pin(slim.join(found, "node", "left").select("grp", "node", F.coalesce("component", "node").alias("comp")))
-    single = placed.groupBy("grp").agg(F.min("comp").alias("low"), F.max("comp").alias("high")).select("grp", F.when(F.col("low") == F.col("high"), F.col("low")).alias("comp"))
-    known = pin(entries.join(single, "grp").join(single.select(F.col("grp").alias("pivot"), F.col("comp").alias("pivot_comp")), "pivot"))
-    right = known.select("token", F.col("grp").alias("other"), F.col("n").alias("m"), F.col("pos").alias("other_pos"), F.col("comp").alias("other_comp"))
-    apart = known.where("not coalesce(comp = pivot_comp, false)").join(right, "token").where(
-        (F.col("grp") != F.col("other"))
-        & ~F.coalesce(F.col("comp") == F.col("other_comp"), F.lit(False))
+    single = placed.groupBy(F.col("grp").alias("owner")).agg(F.min("comp").alias("low"), F.max("comp").alias("high")).select("owner", F.when(F.col("low") == F.col("high"), F.col("low")).alias("comp"))
+    apart = "not coalesce(comp = pivot_comp, false)"
+    unsettled = _with_components(entries, single).where(apart).select("token").distinct()
+    open_groups = entries.join(unsettled, "token", "semi").select("owner").unionByName(single.where("comp is null").select("owner")).distinct()
+    open_nodes = pin(placed.join(open_groups.withColumnRenamed("owner", "grp"), "grp", "semi").select("node", "comp"))
+
+    # Under exact counts over whole sets, positions rule out nearly all pairs that don't link.
+    whole = _whole_sets(open_nodes.select("node"), members, docs, width).select(F.col("node").alias("owner"), F.size("shingles").cast("bigint").alias("n"), "shingles")
+    met = pin(_meetings(whole, F.col("n"), needed - 1))
+    second = _with_components(met, open_nodes.withColumnRenamed("node", "owner")).where(apart).select(*_ordered("owner", "pivot")).distinct()
+    again = pin(_linked(second, members, docs, width, percent))
+    joined = connected_components(open_nodes.select(F.col("node").alias("a"), F.col("comp").alias("b")).unionByName(again), most_steps=2)
+    comps = open_nodes.join(joined, "node", "left").select(F.col("node").alias("owner"), F.coalesce("component", "comp").alias("comp"))
+    known = pin(_with_components(met, comps))
+    right = known.select("token", F.col("owner").alias("other"), F.col("n").alias("m"), F.col("pos").alias("other_pos"), F.col("comp").alias("other_comp"))
+    rest = known.where(apart).join(right, "token").where(
+        (F.col("comp") != F.col("other_comp"))
+        & (F.col("other") != F.col("pivot"))
         & _enough(F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("other_pos")), F.col("n"), F.col("m"), percent)
-    )
-    group_pairs = apart.select(*_ordered("grp", "other")).distinct()
-    mixed = single.where("comp is null").select(F.col("grp").alias("a"), F.col("grp").alias("b"))
-    sides = [placed.select(F.col("grp").alias(x), F.col("node").alias(f"{x}_node"), F.col("comp").alias(f"{x}_comp")) for x in "ab"]
-    rest = group_pairs.unionByName(mixed).join(sides[0], "a").join(sides[1], "b").where("a_comp <> b_comp").select(*_ordered("a_node", "b_node")).distinct()
+    ).select(*_ordered("owner", "other")).distinct()
     more = _linked(rest, members, docs, width, percent)
-    component = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links).unionByName(more))
+    component = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links).unionByName(again).unionByName(more))
 
     rooted = rows.select("doc_id", "n", "node").join(component, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("root"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
